@@ -33,7 +33,7 @@ def category(test_id: str | Column = "test_id") -> Column:
 
 def item_number(item_id: str | Column = "item_id") -> Column:
     """The item's number within its test: the last three characters, as int."""
-    return F.try_cast(F.substring(c(item_id), -3, 3), "int")
+    return F.substring(c(item_id), -3, 3).try_cast("int")
 
 
 def ids_agree(item_id: str | Column = "item_id", test_id: str | Column = "test_id") -> Column:
@@ -51,10 +51,10 @@ def parse_ids(df: DataFrame, item: str = "item_id", test: str = "test_id") -> Da
     """
     return df.select(
         "*",
-        (F.try_cast(F.substring(F.col(item), 8, 3), "int") - 1).alias("problem_number"),
-        F.try_cast(F.substring(F.col(test), 2, 3), "int").alias("test_pre"),
-        F.try_cast(F.substring(F.col(test), 8, 3), "int").alias("test_post"),
-        F.try_cast(F.substring(F.col(test), 3, 1), "int").alias("category"),
+        (F.substring(F.col(item), 8, 3).try_cast("int") - 1).alias("problem_number"),
+        F.substring(F.col(test), 2, 3).try_cast("int").alias("test_pre"),
+        F.substring(F.col(test), 8, 3).try_cast("int").alias("test_post"),
+        F.substring(F.col(test), 3, 1).try_cast("int").alias("category"),
         F.substring(F.col(item), 2, 6).alias("test_total_id"),
     )
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,28 @@ UNB = Window.unboundedPreceding
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialize a frame that two branches of a plan read.
+
+    Each blocked step reads its input twice: once for the small per-block
+    table and once for the rows it joins back to. Without a cut, a chain of
+    steps recomputes its source twice per step and its plan doubles in size.
+    The frame is checkpointed into the session's shared checkpoint folder
+    (``spark.checkpoint.dir``), computed once (persisted while it is
+    written), and keeps its (learner, block) partitioning, so no shuffle
+    follows. A frame that comes straight from a checkpoint is returned as is.
+    """
+    if getattr(df, "_learnlog_checkpointed", False):
+        return df
+    from learnlog.session import shared_dir
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    out._learnlog_checkpointed = True
+    return out
+
+
 def epoch_seconds(col: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(col) if isinstance(col, str) else col)
@@ -70,6 +93,7 @@ def running(df: DataFrame, part: Sequence[str], specs: Sequence[tuple[str, str,
     """
     part = list(part)
     keys = [*part, BLK]
+    df = shared(df)
     blocks = df.groupBy(*keys).agg(*[_AGG[how](e).alias(f"_bk_{n}") for n, how, e, _ in specs])
     wb = Window.partitionBy(*part).orderBy(BLK).rowsBetween(UNB, -1)
     offsets = blocks.select(*keys, *[_AGG[how](F.col(f"_bk_{n}")).over(wb).alias(f"_of_{n}")
@@ -104,6 +128,7 @@ def neighbors(df: DataFrame, part: Sequence[str], cols: Sequence[str],
     keys = [*part, BLK]
     order = list(order)
     w = Window.partitionBy(*keys).orderBy(*order)
+    df = shared(df)
     df = (df.withColumn("_p", (F.row_number().over(w) - 1).cast("int"))
             .withColumn("_q", (F.count(F.lit(1)).over(Window.partitionBy(*keys)) - 1 - F.col("_p")).cast("int")))
     payload = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
@@ -215,6 +240,7 @@ def whole(df: DataFrame, part: Sequence[str], specs: Sequence[tuple[str, str, Co
     keys = [*part, BLK]
     first = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
     then = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}
+    df = shared(df)
     blocks = df.groupBy(*keys).agg(*[first[how](e).alias(f"_w_{n}") for n, how, e in specs])
     totals = blocks.groupBy(*part).agg(*[then[how](F.col(f"_w_{n}")).alias(n) for n, how, _ in specs])
     keyed = blocks.select(*keys).join(totals, part)

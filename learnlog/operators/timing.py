@@ -24,6 +24,12 @@ def time_since_previous(d: DataFrame, out: str = "elapsed") -> DataFrame:
     return d.withColumn(out, F.coalesce(F.col("sec") - F.col("sec_lag1"), F.lit(0)).cast("long")).drop("sec_lag1")
 
 
+def _gap_free_next(d: DataFrame) -> DataFrame:
+    """gap: seconds to the learner's next row, NULL on the last."""
+    d = O.neighbors(d, USER, ["sec"], leads=(1,))
+    return d.withColumn("gap", F.col("sec_lead1") - F.col("sec")).drop("sec_lead1")
+
+
 def _group_span(d: DataFrame, part: list[str]) -> DataFrame:
     return O.whole(d, part, [("_gmin", "min", F.col("sec")), ("_gmax", "max", F.col("sec")),
                              ("_gn", "count", F.col("sec"))])
