@@ -268,3 +268,21 @@ def lag_by_index(df: DataFrame, part: Sequence[str], idx: str, col: str,
     for k in lags:
         shifted = shifted.withColumnRenamed(str(int(k)), f"{prefix}{int(k)}")
     return df.join(shifted, [*part, idx], "left")
+
+
+def global_running_sum(df: DataFrame, order: Sequence[str | Column], bucket: Column, value: str,
+                       out: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Running sum of ``value`` in ``order`` (current row included), like :func:`global_rank`.
+
+    Per-bucket totals are summed over the small bucket table and added to a
+    window sum inside each bucket.
+    """
+    partition = list(partition)
+    b = "_rb"
+    df = df.withColumn(b, bucket)
+    totals = df.groupBy(*partition, b).agg(F.sum(value).alias("_t"))
+    wo = (Window.partitionBy(*partition) if partition else Window).orderBy(b).rowsBetween(UNB, -1)
+    offsets = totals.select(*partition, b, F.coalesce(F.sum("_t").over(wo), F.lit(0)).alias("_o"))
+    w = Window.partitionBy(*partition, b).orderBy(*order).rowsBetween(UNB, 0)
+    return (df.join(offsets, [*partition, b], "left")
+              .withColumn(out, F.col("_o") + F.sum(value).over(w)).drop(b, "_o"))

@@ -3,7 +3,7 @@
 Each ``sql/<name>.sql`` file computes the result of the job of that name
 over views named after the tables (``answer_log``, ``scoring_log``, ...).
 Files starting with ``_`` are shared preludes, included with ``{passes}``,
-``{sittings}``, ``{attempt_times}`` and ``{users}``.
+``{sittings}``, ``{attempt_times}``, ``{users}``, ``{vocab}`` and ``{elapsed}``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from functools import cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-PRELUDES = {"passes": "_passes", "sittings": "_sittings", "attempt_times": "_attempt_times", "users": "_users"}
+PRELUDES = {"passes": "_passes", "sittings": "_sittings", "attempt_times": "_attempt_times", "users": "_users",
+            "vocab": "_vocab", "elapsed": "_elapsed"}
 
 
 @cache

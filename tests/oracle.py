@@ -35,6 +35,11 @@ def _norm(v):
         if v.is_integer():
             return int(v)
         return round(v, 6)
+    if hasattr(v, "tolist") and not hasattr(v, "is_integer"):
+        v = v.tolist()
+        if isinstance(v, list):
+            return tuple(_norm(x) for x in v)
+        return _norm(v)
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
