@@ -30,7 +30,12 @@ def to_sequences(d: DataFrame, cols: Sequence[str], key: Sequence[str] = ("user_
                  .agg(F.array_sort(F.collect_list(F.struct(F.col(O.BLK).alias("_b"), F.col("_piece").alias("_p")))).alias("_ps"))
                  .select(*key, F.flatten(F.transform("_ps", lambda s: s["_p"])).alias("_rows")))
     return seq.select(*key, F.size("_rows").cast("int").alias("length"),
-                      *[F.transform("_rows", lambda r, c=c: r[c]).alias(c) for c in cols])
+                      *[F.transform("_rows", _field(c)).alias(c) for c in cols])
+
+
+def _field(name: str):
+    """A one-argument lambda for ``transform`` that takes one struct field."""
+    return lambda r: r.getField(name)
 
 
 def keep_recent(d: DataFrame, max_len: int = 300, out: str = "_from_end") -> DataFrame:
