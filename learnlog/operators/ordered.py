@@ -34,25 +34,43 @@ UNB = Window.unboundedPreceding
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+# Blocked steps kept in memory between two lineage cuts (see :func:`shared`).
+STEPS_PER_CUT = 3
+
+
 def shared(df: DataFrame) -> DataFrame:
     """Materialize a frame that two branches of a plan read.
 
     Each blocked step reads its input twice: once for the small per-block
-    table and once for the rows it joins back to. Without a cut, a chain of
-    steps recomputes its source twice per step and its plan doubles in size.
-    The frame is checkpointed into the session's shared checkpoint folder
-    (``spark.checkpoint.dir``), computed once (persisted while it is
-    written), and keeps its (learner, block) partitioning, so no shuffle
-    follows. A frame that comes straight from a checkpoint is returned as is.
+    table and once for the rows it joins back to. The frame is persisted
+    (memory, spilling to disk), so both branches read one computation and
+    keep its (learner, block) partitioning. Every :data:`STEPS_PER_CUT`-th
+    step is instead checkpointed into the session's shared checkpoint folder
+    (``spark.checkpoint.dir``): that cuts the lineage, so a chain of steps
+    does not double its plan at every step, and a lost executor costs at
+    most a few steps of recomputation. A frame that comes straight from
+    this function is returned as is.
     """
-    if getattr(df, "_learnlog_checkpointed", False):
+    if getattr(df, "_learnlog_shared", False):
         return df
-    from learnlog.session import shared_dir
-    shared_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    out._learnlog_checkpointed = True
+    spark = df.sparkSession
+    held = getattr(spark, "_learnlog_held", None)
+    if held is None:
+        held = spark._learnlog_held = []
+    if len(held) + 1 < STEPS_PER_CUT:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(out)
+    else:
+        from learnlog.session import shared_dir
+        shared_dir(spark)
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = df.checkpoint(eager=True)
+        df.unpersist()
+        # The checkpoint no longer depends on the frames kept since the last cut.
+        for frame in held:
+            frame.unpersist()
+        held.clear()
+    out._learnlog_shared = True
     return out
 
 
