@@ -39,7 +39,7 @@ def apply_labels(df: DataFrame, vocab: DataFrame, cols: Sequence[str], suffix: s
     for c in cols:
         look = vocab.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("id").alias("_id"))
         u = unk.where(F.col("column") == c).select("_unk")
-        df = (df.withColumn("_v", F.col(c).cast("string")).join(look, "_v", "left").crossJoin(u)
+        df = (df.withColumn("_v", F.col(c).cast("string")).join(look, "_v", "left").transform(lambda x, u=u: O.with_scalars(x, u))
                 .withColumn(f"{c}{suffix}", F.coalesce("_id", "_unk").cast("int")).drop("_v", "_id", "_unk"))
     return df
 
@@ -88,9 +88,9 @@ def fit_range(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def min_max_scale(df: DataFrame, ranges: DataFrame, cols: Sequence[str], suffix: str = "_scaled") -> DataFrame:
     """(x - min) / (max - min) with fitted min and max; a constant column gives 0.
 
-    The one-row range table is joined as a broadcast (its size is one row).
+    The one-row range table is attached as constants.
     """
-    df = df.crossJoin(F.broadcast(ranges))
+    df = O.with_scalars(df, ranges)
     for c in cols:
         lo, hi = F.col(f"{c}_min"), F.col(f"{c}_max")
         df = df.withColumn(f"{c}{suffix}", F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo)))
@@ -104,7 +104,7 @@ def fit_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def standard_scale(df: DataFrame, moments: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
     """(x - mean) / sd with fitted moments; a constant column gives 0."""
-    df = df.crossJoin(F.broadcast(moments))
+    df = O.with_scalars(df, moments)
     for c in cols:
         mu, sd = F.col(f"{c}_mean"), F.col(f"{c}_sd")
         df = df.withColumn(f"{c}{suffix}", F.when(sd == 0, F.lit(0.0)).otherwise((F.col(c) - mu) / sd))

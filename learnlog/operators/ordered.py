@@ -74,6 +74,17 @@ def shared(df: DataFrame) -> DataFrame:
     return out
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row table (a global aggregate) to every row as constants.
+
+    The single row is read on the driver, which is bounded by construction;
+    an empty table gives NULLs.
+    """
+    row = one_row.first()
+    return df.select("*", *[F.lit(None if row is None else row[c]).cast(one_row.schema[c].dataType).alias(c)
+                            for c in one_row.columns])
+
+
 def epoch_seconds(col: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(col) if isinstance(col, str) else col)

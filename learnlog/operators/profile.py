@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlog.functions.scalars import category
+from learnlog.operators import ordered as O
 
 NUMERIC = ("user_id", "answer", "tag")
 TEXT = ("item_id", "test_id")
@@ -120,10 +121,9 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     w = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), 1).otherwise(
         F.least(F.floor((x - F.col("lo")) / w) + 1, F.lit(bins)).cast("int"))
-    counted = (values.where(x.isNotNull()).crossJoin(stats.select("lo", "hi"))
+    counted = (O.with_scalars(values.where(x.isNotNull()), stats.select("lo", "hi"))
                      .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("users")))
-    grid = (values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-                  .crossJoin(stats))
+    grid = O.with_scalars(values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), stats)
     lw = (F.col("hi") - F.col("lo")) / bins
     return (grid.join(counted, "bin", "left")
                 .select("bin", (F.col("lo") + (F.col("bin") - 1) * lw).alias("lower"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.scalars import rate_bucket
 from learnlog.operators import history as H
+from learnlog.operators import ordered as O
 from learnlog.operators import ordering as R
 from learnlog.operators import profile as P
 from learnlog.operators import stats as S
@@ -98,18 +99,21 @@ def volume_cohorts_table(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy density (20 bins on [0, 1]) for learners at or above the mean row count, and below."""
     users = R.per_user(_once(spark, folder))
     mean_rows = users.agg(F.avg("rows").alias("_mean_rows"))
-    tagged = users.crossJoin(mean_rows).withColumn(
+    tagged = O.with_scalars(users, mean_rows).withColumn(
         "cohort", F.when(F.col("rows") >= F.col("_mean_rows"), "high").otherwise("low"))
     # Bin i holds (i - 1) * 0.05 <= x < i * 0.05 with double edges; bin 20 also holds 1.
-    b = rate_bucket("accuracy")
-    counted = tagged.groupBy("cohort", b.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
-    sizes = tagged.groupBy("cohort").agg(F.count(F.lit(1)).alias("_n"))
-    grid = (spark.createDataFrame([("high",), ("low",)], "cohort string")
-                 .crossJoin(spark.range(1, 21).select(F.col("id").cast("int").alias("bin"))))
-    out = grid.join(counted, ["cohort", "bin"], "left").join(sizes, "cohort", "left")
-    users_c = F.coalesce("users", F.lit(0)).cast("long")
-    return out.select("cohort", "bin", users_c.alias("users"),
-                      F.coalesce(users_c / (F.col("_n") * 0.05), F.lit(0.0)).alias("density"))
+    tagged = tagged.withColumn("bin", rate_bucket("accuracy"))
+    # One aggregation counts every (cohort, bin) cell, so empty cells and cohorts are kept.
+    cells = [(c, i) for c in ("high", "low") for i in range(1, 21)]
+    counts = tagged.agg(*[F.count_if((F.col("cohort") == c) & (F.col("bin") == i)).alias(f"{c}_{i}")
+                          for c, i in cells],
+                        *[F.count_if(F.col("cohort") == c).alias(f"_n_{c}") for c in ("high", "low")])
+    long = counts.unpivot(["_n_high", "_n_low"], [f"{c}_{i}" for c, i in cells], "_cell", "users")
+    cohort = F.split("_cell", "_")[0]
+    n = F.when(cohort == "high", F.col("_n_high")).otherwise(F.col("_n_low"))
+    return long.select(cohort.alias("cohort"), F.split("_cell", "_")[1].cast("int").alias("bin"),
+                       F.col("users").cast("long").alias("users"),
+                       F.coalesce(F.try_divide(F.col("users"), n * 0.05), F.lit(0.0)).alias("density"))
 
 
 def accuracy_by_elapsed_table(spark: SparkSession, folder: str, min_rows: int = 100) -> DataFrame:
@@ -117,11 +121,11 @@ def accuracy_by_elapsed_table(spark: SparkSession, folder: str, min_rows: int =
     g = d.groupBy("elapsed").agg(F.count(F.lit(1)).alias("rows"), F.avg("answer").alias("accuracy")) \
          .where(F.col("rows") > min_rows)
     top = g.agg(F.max("elapsed").alias("_top"))
-    fit = (g.crossJoin(top).where(F.col("elapsed") < F.col("_top"))
+    fit = (O.with_scalars(g, top).where(F.col("elapsed") < F.col("_top"))
             .agg(F.count(F.lit(1)).alias("_k"), F.regr_slope("accuracy", F.col("elapsed").cast("double")).alias("_s"),
                  F.stddev_samp(F.col("elapsed").cast("double")).alias("_sd")))
     slope = F.when((F.col("_k") >= 2) & (F.col("_sd") > 0), F.col("_s"))
-    return g.crossJoin(fit).select("elapsed", "rows", "accuracy", slope.alias("slope"))
+    return O.with_scalars(g, fit).select("elapsed", "rows", "accuracy", slope.alias("slope"))
 
 
 def target_coverage_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,10 +137,11 @@ def target_coverage_table(spark: SparkSession, folder: str) -> DataFrame:
         return train.join(keys, col, "left_semi").agg(F.avg("answer").alias(f"acc_{col}"))
 
     users = R.per_user(train).agg(F.min("accuracy").alias("min_user_acc"), F.avg("accuracy").alias("mean_user_acc"))
-    return (acc_on("test_id").withColumnRenamed("acc_test_id", "acc_tests")
-            .crossJoin(acc_on("item_id").withColumnRenamed("acc_item_id", "acc_items"))
-            .crossJoin(acc_on("tag").withColumnRenamed("acc_tag", "acc_tags"))
-            .crossJoin(users))
+    out = acc_on("test_id").withColumnRenamed("acc_test_id", "acc_tests")
+    for one in (acc_on("item_id").withColumnRenamed("acc_item_id", "acc_items"),
+                acc_on("tag").withColumnRenamed("acc_tag", "acc_tags"), users):
+        out = O.with_scalars(out, one)
+    return out
 
 
 def users_matching_targets_table(spark: SparkSession, folder: str) -> DataFrame:
