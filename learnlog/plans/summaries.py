@@ -184,3 +184,8 @@ def approx_describe_table(spark: SparkSession, folder: str) -> DataFrame:
     return a.select("rows", "users", "items", "tests",
                     *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["gap_p25", "gap_p50", "gap_p75", "gap_p99"])])
 
+
+
+def first_rows_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each learner's first answer row in time order, with all its columns."""
+    return R.last_rows(_once(spark, folder), last=False)
