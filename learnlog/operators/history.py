@@ -185,3 +185,41 @@ def sittings(d: DataFrame) -> DataFrame:
     return (d.withColumn("sitting", (F.col("_closed") + 1).cast("long"))
              .withColumn("open", F.col("open").cast("long"))
              .drop("_delta", "_closed"))
+
+
+def pass_features(d: DataFrame) -> DataFrame:
+    """attempt_history, attempt_tally and streaks in one running pass over each pass.
+
+    ``attempt_right`` and ``right`` are the same count. Needs ``pos``.
+    """
+    d = O.running(d, PASS, [
+        ("attempt_right", "sum", right(), False),
+        ("wrong", "sum", wrong(), False),
+        ("_last_wrong", "max", F.when(F.col("answer") == 0, F.col("pos")), False),
+        ("_last_right", "max", F.when(F.col("answer") == 1, F.col("pos")), False),
+    ])
+    return (d.withColumn("right", F.col("attempt_right"))
+             .withColumn("attempt_acc", F.when(F.col("pos") == 0, F.lit(0.0))
+                         .otherwise(F.col("attempt_right") / F.col("pos")))
+             .withColumn("rate", F.col("right") / (F.col("pos") + 1))
+             .withColumn("right_run", (F.col("pos") - 1 - F.coalesce("_last_wrong", F.lit(-1))).cast("long"))
+             .withColumn("wrong_run", (F.col("pos") - 1 - F.coalesce("_last_right", F.lit(-1))).cast("long"))
+             .drop("_last_wrong", "_last_right"))
+
+
+def history_and_sittings(d: DataFrame) -> DataFrame:
+    """user_history and sittings with two running passes over each learner instead of three.
+
+    Needs ``pos`` and ``n`` from :func:`attempts`.
+    """
+    delta = (F.when(F.col("pos") == 0, 1).otherwise(0)
+             - F.when(F.col("pos") == F.col("n") - 1, 1).otherwise(0))
+    d = O.running(d.withColumn("_delta", delta), USER, [("prior_count", "sum", F.lit(1), False),
+                                                        ("_prior_right", "sum", right(), False),
+                                                        ("open", "sum", F.col("_delta"), True)])
+    d = O.running(d, USER, [("_closed", "sum", (F.col("open") == 0).cast("int"), False)])
+    return (d.withColumn("prior_right", F.when(F.col("prior_count") > 0, F.col("_prior_right")))
+             .withColumn("prior_acc", F.try_divide(F.col("prior_right").cast("double"), F.col("prior_count")))
+             .withColumn("sitting", (F.col("_closed") + 1).cast("long"))
+             .withColumn("open", F.col("open").cast("long"))
+             .drop("_prior_right", "_delta", "_closed"))

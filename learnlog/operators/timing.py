@@ -40,7 +40,9 @@ def _gap_with_mean(d: DataFrame, part: list[str], out: str, limit: float | None)
 
     With ``limit``, gaps are capped before the mean is taken.
     """
-    d = O.neighbors(d, part, ["sec"], leads=(1,))
+    made = not (part == USER and "sec_lead1" in d.columns)
+    if made:
+        d = O.neighbors(d, part, ["sec"], leads=(1,))
     gap = (F.col("sec_lead1") - F.col("sec")).cast("double")
     if limit is None:
         d = _group_span(d, part)
@@ -50,7 +52,7 @@ def _gap_with_mean(d: DataFrame, part: list[str], out: str, limit: float | None)
         d = d.withColumn("_g", cap(gap, limit))
         d = O.whole(d, part, [("_gs", "sum", F.col("_g")), ("_gc", "count", F.col("_g"))])
         d = d.withColumn(out, F.coalesce(F.col("_g"), F.try_divide(F.col("_gs"), F.col("_gc")))).drop("_g", "_gs", "_gc")
-    return d.drop("sec_lead1")
+    return d.drop("sec_lead1") if made else d
 
 
 def solve_time_by_user(d: DataFrame, limit: float = 300, out: str = "time") -> DataFrame:
@@ -69,11 +71,17 @@ def solve_time_by_attempt(d: DataFrame, out: str = "time") -> DataFrame:
 
 
 def _sitting_gaps(d: DataFrame) -> DataFrame:
-    """g: gap to the learner's next row while a pass is open, with the sitting's mean of g."""
-    d = O.neighbors(d, USER, ["sec"], leads=(1,))
+    """g: gap to the learner's next row while a pass is open, with the sitting's mean of g.
+
+    Reuses a ``sec_lead1`` column (the learner's next ``sec``) when present.
+    """
+    made = "sec_lead1" not in d.columns
+    if made:
+        d = O.neighbors(d, USER, ["sec"], leads=(1,))
     d = d.withColumn("_g", F.when(F.col("open") > 0, F.col("sec_lead1") - F.col("sec")))
     d = O.whole(d, ["user_id", "sitting"], [("_gs", "sum", F.col("_g")), ("_gc", "count", F.col("_g"))])
-    return d.withColumn("_gmean", F.try_divide(F.col("_gs").cast("double"), F.col("_gc"))).drop("sec_lead1", "_gs", "_gc")
+    d = d.withColumn("_gmean", F.try_divide(F.col("_gs").cast("double"), F.col("_gc"))).drop("_gs", "_gc")
+    return d.drop("sec_lead1") if made else d
 
 
 def solve_time_by_sitting(d: DataFrame, limit: int = 300, out: str = "time") -> DataFrame:

@@ -17,6 +17,7 @@ from learnlog.functions.scalars import cut, log_scale, parse_ids, slow_flag, tim
 from learnlog.operators import content as C
 from learnlog.operators import encode as E
 from learnlog.operators import history as H
+from learnlog.operators import ordered as O
 from learnlog.operators import sequences as Q
 from learnlog.operators import stats as S
 from learnlog.operators import timing as T
@@ -48,16 +49,15 @@ def wide_features(log: DataFrame, train: DataFrame) -> DataFrame:
     fitted = _stats(train)
     sizes = H.test_sizes(train)
     d = H.prepare(log)
-    d = H.user_history(d)
     d = H.user_test_history(d)
     d = H.attempts(d, sizes)
-    d = H.attempt_history(d)
-    d = H.attempt_tally(d)
-    d = H.streaks(d)
-    d = H.sittings(d)
+    d = H.pass_features(d)
+    d = H.history_and_sittings(d)
+    # The learner's next row feeds both the sitting clock and the per-learner solve time.
+    d = O.neighbors(d, ["user_id"], ["sec"], leads=(1,))
     d = T.sitting_clock(d)
     d = T.solve_time_by_user(d)
-    d = parse_ids(d)
+    d = parse_ids(d.drop("sec_lead1"))
     for kind in ("test", "item", "tag"):
         d = S.apply_lookup(d, fitted, kind, fields=("mean", "sum"))
     level = T.item_level(T.solve_time_by_user(H.prepare(train))).select("item_id", "level")
