@@ -10,6 +10,7 @@ from learnlog.sources.tables import answer_log, read_interactions
 from tests.conftest import data_root
 
 SCHEMA = "row_id bigint, user_id bigint, answer int, x double"
+# Rows made up for the test, with NULL, NaN and a target code.
 ROWS = [(1, 1, 1, 0.5), (2, 1, None, None), (3, 2, 0, float("nan")), (4, 2, -1, 2.0), (5, 3, 1, None)]
 
 

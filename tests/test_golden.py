@@ -15,6 +15,7 @@ from learnlog.operators.ensemble import CONFIDENCE_EDGES, CONFIDENCE_LABELS
 from learnlog.sources.schemas import ANSWER_LOG
 
 START = datetime(2020, 1, 1)
+# Answer rows made up for the test.
 ROWS = [
     (1, 1, "A010001001", "A010000001", 1, 0), (2, 1, "A010001002", "A010000001", 1, 20),
     (3, 1, "A010001003", "A010000001", 0, 51), (4, 1, "A010001001", "A010000001", 0, 1000),

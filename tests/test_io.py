@@ -41,6 +41,7 @@ def test_upsert_is_idempotent_and_resumable(spark, folder, scratch):
 
 def test_upsert_replaces_known_rows(spark, scratch):
     schema = "row_id bigint, user_id bigint, item_id string, test_id string, answer int, ts timestamp_ntz, tag int"
+    # Two deliveries made up for the test: the second changes row 1 and adds row 2.
     first = spark.createDataFrame([(1, 1, "A010001001", "A010000001", 0, None, 5)], schema)
     second = spark.createDataFrame([(1, 1, "A010001001", "A010000001", 1, None, 5),
                                     (2, 1, "A010001002", "A010000001", 1, None, 5)], schema)
