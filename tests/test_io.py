@@ -108,3 +108,16 @@ def test_model_predicts_the_same_after_save_and_load(spark, folder, scratch):
     b = MO.probability(loaded.transform(rows)).select("row_id", "prediction_p").orderBy("row_id").collect()
     assert a == b
     assert all(0.0 <= r["prediction_p"] <= 1.0 for r in a)
+
+
+def test_fold_prediction_files_and_metrics_round_trip(spark, scratch):
+    # Per-fold submission files made up for the test.
+    for fold in range(3):
+        sinks.write_predictions(spark.createDataFrame([(0, 0.1 * fold), (1, 0.5)], "id bigint, prediction double"),
+                                os.path.join(scratch, "preds", f"fold{fold}"))
+    back = sinks.read_fold_predictions(spark, os.path.join(scratch, "preds", "fold*"))
+    assert sorted((r["fold"], r["id"]) for r in back.collect()) == [(f, i) for f in range(3) for i in (0, 1)]
+    scores = spark.createDataFrame([("a", 0, 0.7, 0.6), ("a", 1, 0.8, 0.65)], sinks.METRICS)
+    path = sinks.write_metrics(scores, os.path.join(scratch, "metrics"))
+    assert sorted(tuple(r) for r in sinks.read_metrics(spark, path).collect()) == \
+        [("a", 0, 0.7, 0.6), ("a", 1, 0.8, 0.65)]

@@ -47,3 +47,48 @@ def test_wide_column_matches_job(spark, wide, column):
 def test_wide_has_one_row_per_row_id(wide):
     assert len(wide) == len(set(wide))
     assert len(PL.WIDE_COLUMNS) == 37
+
+
+TIMING_SAME = {
+    "since_start": (AF.time_since_attempt_start_table, "since_start"),
+    "solve_time": (AF.solve_time_by_attempt_table, "time"),
+    "attempt": (AF.attempts_table, "attempt"),
+    "n": (AF.attempts_table, "n"),
+}
+
+
+@pytest.fixture(scope="module")
+def timing(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    return {r["row_id"]: r for r in PL.timing_features_table(spark, folder).collect()}
+
+
+@pytest.mark.parametrize("column", sorted(TIMING_SAME))
+def test_timing_column_matches_job(spark, timing, column):
+    job, col = TIMING_SAME[column]
+    other = {r["row_id"]: r[col] for r in job(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    assert set(other) == set(timing)
+    bad = [k for k in other if not _same(other[k], timing[k][column])]
+    assert not bad, bad[:5]
+
+
+def test_timing_pass_gap_matches_job(spark, timing):
+    gaps = {(r["user_id"], r["test_id"], r["attempt"]): r["gap"]
+            for r in AF.gap_between_attempts_table(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    assert all(gaps[(r["user_id"], r["test_id"], r["attempt"])] == r["pass_gap"] for r in timing.values())
+
+
+def test_sequence_features_shapes(spark):
+    seqs = PL.sequence_features_table(spark, os.path.join(data_root(), "sf0.001"), max_len=20).collect()
+    assert seqs
+    for r in seqs:
+        real = sum(r["mask"])
+        assert real == min(r["length"], 20) and len(r["mask"]) == 20
+        for c, width in (("problem_onehot", 13), ("attempt_onehot", 3), ("time_onehot", 30)):
+            assert len(r[c]) == 20
+            sums = [sum(v) for v in r[c]]
+            assert all(len(v) == width for v in r[c])
+            # One class per real step (an item number beyond the classes gives none), none on padding.
+            assert all(s == 0 for s in sums[:20 - real])
+            if c != "problem_onehot":
+                assert all(s == 1 for s in sums[20 - real:])
