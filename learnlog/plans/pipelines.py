@@ -60,7 +60,9 @@ def wide_features(log: DataFrame, train: DataFrame) -> DataFrame:
     d = parse_ids(d.drop("sec_lead1"))
     for kind in ("test", "item", "tag"):
         d = S.apply_lookup(d, fitted, kind, fields=("mean", "sum"))
-    level = T.item_level(T.solve_time_by_user(H.prepare(train))).select("item_id", "level")
+    # Item level needs the training rows' solve times; when they are the rows at hand, reuse them.
+    timed_train = d if log is train else T.solve_time_by_user(H.prepare(train))
+    level = T.item_level(timed_train).select("item_id", "level")
     order = S.item_order(train)
     d = d.join(level, "item_id", "left").join(order.select("test_id", "item_id", "order"), ["test_id", "item_id"], "left")
     d = (d.withColumn("slow", slow_flag("time"))

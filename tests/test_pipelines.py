@@ -6,6 +6,7 @@ import os
 import pytest
 
 from learnlog.plans import answer_features as AF
+from learnlog.sources.tables import answer_log
 from learnlog.plans import pipelines as PL
 from tests.conftest import data_root
 
@@ -92,3 +93,11 @@ def test_sequence_features_shapes(spark):
             assert all(s == 0 for s in sums[:20 - real])
             if c != "problem_onehot":
                 assert all(s == 1 for s in sums[20 - real:])
+
+
+def test_wide_item_level_matches_job(spark, wide):
+    levels = {r["item_id"]: r["level"] for r in AF.item_level_table(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    assert levels
+    item_of = {r["row_id"]: r["item_id"] for r in answer_log(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    bad = [k for k, r in wide.items() if not _same(levels.get(item_of[k]), r["level"])]
+    assert not bad, bad[:5]
