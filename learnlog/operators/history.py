@@ -22,9 +22,9 @@ USER_TEST = ["user_id", "test_id"]
 PASS = ["user_id", "test_id", "attempt"]
 
 
-def prepare(log: DataFrame, width: int = O.BLOCK_SECONDS) -> DataFrame:
-    """Each row_id once, with ``sec`` and the learner's time block."""
-    return O.answers_in_order(log, width)
+def prepare(log: DataFrame, width: int = O.BLOCK_SECONDS, rows_per_block: int | None = O.BLOCK_ROWS) -> DataFrame:
+    """Each row_id once, with ``sec`` and the learner's time block (see :func:`O.blocked`)."""
+    return O.answers_in_order(log, width, rows_per_block)
 
 
 def right(col: str = "answer"):

@@ -3,7 +3,8 @@
 A plain ``Window.partitionBy('user_id')`` puts each learner's whole history in
 one task. One learner can hold a large share of the log, so every ordered
 computation here is split into *blocks*: a block is one learner's rows inside
-one span of time (``floor(sec / width)``). Rows are hash-partitioned on
+one span of time (``floor(sec / width)``, the width chosen per learner so a
+block holds a bounded number of rows). Rows are hash-partitioned on
 ``(user_id, block)``, so a heavy learner is spread over many tasks.
 
 * Running sums, maxima and minima are a within-block window plus an offset:
@@ -90,15 +91,47 @@ def epoch_seconds(col: str | Column) -> Column:
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(col) if isinstance(col, str) else col)
 
 
+# Rows a block aims to hold at most: a dense learner gets narrower blocks.
+BLOCK_ROWS = 200_000
+
+
+def learner_widths(df: DataFrame, time_col: str, width: int, user: str = "user_id",
+                   rows_per_block: int = BLOCK_ROWS) -> DataFrame:
+    """Block width per learner: ``width``, or narrower so that a learner's
+    rows, spread evenly over the learner's time span, give about
+    ``rows_per_block`` rows per block (never below one time unit).
+
+    A partial aggregation per learner; the table has one row per learner.
+    """
+    stats = df.groupBy(user).agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"),
+                                 F.max(time_col).alias("_hi"))
+    dense = F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_block) / F.col("_n"))
+    return stats.select(user, F.least(F.lit(width), F.greatest(F.lit(1), dense)).cast("long").alias("_w"))
+
+
 def blocked(df: DataFrame, time_col: str = "sec", width: int = BLOCK_SECONDS,
-            user: str = "user_id", dedup_key: str | None = "row_id") -> DataFrame:
+            user: str = "user_id", dedup_key: str | None = "row_id",
+            rows_per_block: int | None = BLOCK_ROWS) -> DataFrame:
     """Assign time blocks, hash-partition on (user, block) and drop copies.
 
-    Copies of a row share every column, so they share a block, and the
-    de-duplication runs inside the same shuffle as every later window.
+    A block is ``floor(time / w)`` with ``w`` the learner's width from
+    :func:`learner_widths` (or ``width`` for everyone when
+    ``rows_per_block`` is None): a block is never wider than ``width``, and
+    a learner who holds a large share of the rows gets narrow blocks, so no
+    block grows with that learner's share. The width is monotone within a
+    learner, so blocks follow the learner's time order. Copies of a row
+    share every column, so they share a block, and the de-duplication runs
+    inside the same shuffle as every later window.
     """
-    df = (df.withColumn(BLK, F.floor(F.col(time_col) / F.lit(width)).cast("long"))
-            .where(F.col(user).isNotNull() & F.col(BLK).isNotNull()))
+    df = df.where(F.col(user).isNotNull() & F.col(time_col).isNotNull())
+    if rows_per_block:
+        df = df.join(learner_widths(df, time_col, width, user, rows_per_block), user)
+        blk = F.floor(F.col(time_col) / F.col("_w"))
+    else:
+        blk = F.floor(F.col(time_col) / F.lit(width))
+    df = df.withColumn(BLK, blk.cast("long"))
+    if rows_per_block:
+        df = df.drop("_w")
     df = df.repartition(user, BLK)
     if dedup_key:
         # Copies are identical rows, so a hash distinct over every column
@@ -107,9 +140,9 @@ def blocked(df: DataFrame, time_col: str = "sec", width: int = BLOCK_SECONDS,
     return df
 
 
-def answers_in_order(df: DataFrame, width: int = BLOCK_SECONDS) -> DataFrame:
+def answers_in_order(df: DataFrame, width: int = BLOCK_SECONDS, rows_per_block: int | None = BLOCK_ROWS) -> DataFrame:
     """An answer log with ``sec`` added, blocked and with each ``row_id`` once."""
-    return blocked(df.withColumn("sec", epoch_seconds("ts")), "sec", width)
+    return blocked(df.withColumn("sec", epoch_seconds("ts")), "sec", width, rows_per_block=rows_per_block)
 
 
 def running(df: DataFrame, part: Sequence[str], specs: Sequence[tuple[str, str, Column, bool]],

@@ -117,3 +117,20 @@ def test_label_classes_sort_as_text(spark):
     vocab = E.fit_labels(fit, ["tag"])
     out = E.apply_labels(spark.createDataFrame([(9,), (10,), (11,)], "tag int"), vocab, ["tag"])
     assert {r["tag"]: r["tag_code"] for r in out.collect()} == {9: 1, 10: 0, 11: 2}
+
+
+def test_tiny_blocks_give_the_same_values(log):
+    # One row per block on average: every learner is spread over many blocks.
+    d = H.prepare(log, rows_per_block=1)
+    assert d.select("user_id", "_blk").distinct().count() > 2
+    d = H.user_history(d)
+    d = H.attempts(d)
+    d = H.attempt_tally(d)
+    d = H.streaks(d)
+    d = H.sittings(d)
+    d = T.solve_time_by_sitting(d)
+    d = H.weighted_score(d, H.item_means(log))
+    got = {r["row_id"]: (r["prior_right"], r["attempt"], r["pos"], r["open"], r["sitting"], r["time"],
+                         r["right"], r["right_run"], r["wrong_run"], round(r["score"], 6))
+           for r in d.collect()}
+    assert got == EXPECTED

@@ -101,3 +101,14 @@ def test_padded_mask_sums_to_kept_length(spark, folder):
         assert len(r["answer"]) == len(r["mask"]) == len(r["channel"]) == 20
         assert sum(r["mask"]) == min(r["count"], 20)
         assert r["gather_index"] == min(r["count"], 20) - 1
+
+
+def test_block_size_does_not_change_features(spark, folder):
+    log = answer_log(spark, folder)
+
+    def features(rows_per_block):
+        d = H.attempts(H.user_history(H.prepare(log, rows_per_block=rows_per_block)))
+        d = H.sittings(H.streaks(d))
+        return _rows(d.select("row_id", "prior_count", "prior_right", "attempt", "pos", "right_run", "sitting"))
+
+    assert features(None) == features(3)
