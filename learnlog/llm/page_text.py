@@ -98,7 +98,10 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> dict:
-    """One page as a wrapper: ``{key, pages, optional, repeated, text, inside}``."""
+    """One page as a wrapper: ``{key, held, optional, repeated, text, inside}``.
+
+    ``held`` counts the pages with a text in that very place.
+    """
     top = _element("")
     for path, text in blocks:
         node = top
@@ -108,12 +111,13 @@ def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> dict:
             node = node["inside"][-1]
         mark = crc32(text.encode(errors="replace"))
         node["repeated"] |= node["text"] is not None
+        node["held"] = 1
         node["text"] = mark if node["text"] in (None, mark) else SLOT
     return top
 
 
 def _element(key: str) -> dict:
-    return {"key": key, "pages": 1, "optional": False, "repeated": False, "text": None, "inside": []}
+    return {"key": key, "held": 0, "optional": False, "repeated": False, "text": None, "inside": []}
 
 
 def align(a: dict, b: dict) -> dict:
@@ -131,17 +135,17 @@ def align(a: dict, b: dict) -> dict:
         for node in found:
             # The same element twice in a row is one repeated element.
             if inside and inside[-1]["key"] == node["key"]:
-                pages = max(inside[-1]["pages"], node["pages"])
-                inside[-1] = align(inside[-1], node) | {"repeated": True, "pages": pages}
+                held = max(inside[-1]["held"], node["held"])
+                inside[-1] = align(inside[-1], node) | {"repeated": True, "held": held}
             else:
                 inside.append(node)
-    return {"key": a["key"], "pages": a["pages"] + b["pages"], "optional": a["optional"] or b["optional"],
+    return {"key": a["key"], "held": a["held"] + b["held"], "optional": a["optional"] or b["optional"],
             "repeated": a["repeated"] or b["repeated"], "text": text, "inside": inside}
 
 
 def fixed_texts(wrapper: dict, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], int]]:
     """Places of the wrapper that hold the same text on all of at least :data:`FIXED_PAGES` pages."""
-    if wrapper["text"] not in (None, SLOT) and wrapper["pages"] >= FIXED_PAGES:
+    if wrapper["text"] not in (None, SLOT) and wrapper["held"] >= FIXED_PAGES:
         yield path, wrapper["text"]
     for node in wrapper["inside"]:
         yield from fixed_texts(node, (*path, node["key"]))

@@ -196,7 +196,7 @@ class PieceTransducer:
         ends = ((into[source] + length) * 128 + length).astype(np.int16)
         order = np.argsort(ends, kind="stable")
         source, length, ids, cost, ends = source[order], length[order], ids[order], cost[order], ends[order]
-        cuts = np.concatenate(([0], np.flatnonzero(ends[1:] != ends[:-1]) + 1, [len(ends)]))
+        cuts = np.concatenate(([0], np.flatnonzero(ends[1:] != ends[:-1]) + 1, [len(ends)])) if len(ends) else ends
         best, back = np.full(len(data), np.inf), np.zeros(len(data), np.int64)
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             s, c = source[a:b], cost[a:b]
