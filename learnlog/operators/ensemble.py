@@ -48,9 +48,10 @@ def confidence_histogram(preds: DataFrame) -> DataFrame:
     One aggregation counts every bin per run; an unpivot turns the counts
     into rows, so empty bins need no grid of all runs and bins.
     """
-    means = run_means(preds).where(F.col("prediction").isNotNull())
+    # A run whose predictions are all NULL keeps its ten bins, all empty.
+    means = run_means(preds)
     binned = means.withColumn("_bin", cut("prediction", CONFIDENCE_EDGES, CONFIDENCE_LABELS, right=True))
-    counts = binned.groupBy("run").agg(*[F.count_if(F.col("_bin") == b).alias(b) for b in CONFIDENCE_LABELS])
+    counts = binned.groupBy("run").agg(*[F.count_if(F.col("prediction").isNotNull() & (F.col("_bin") == b)).alias(b) for b in CONFIDENCE_LABELS])
     return (counts.unpivot("run", CONFIDENCE_LABELS, "bin", "count")
                   .select("run", "bin", F.col("count").cast("long")))
 

@@ -87,8 +87,10 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def epoch_seconds(col: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(col) if isinstance(col, str) else col)
+    """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp, whatever the session's time zone."""
+    ts = F.col(col) if isinstance(col, str) else col
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 # Rows a block aims to hold at most: a dense learner gets narrower blocks.
@@ -101,12 +103,13 @@ def learner_widths(df: DataFrame, time_col: str, width: int, user: str = "user_i
     rows, spread evenly over the learner's time span, give about
     ``rows_per_block`` rows per block (never below one time unit).
 
-    A partial aggregation per learner; the table has one row per learner.
+    Only learners who need less than ``width`` are listed, so the table has
+    at most one row for every ``rows_per_block`` rows of the log.
     """
     stats = df.groupBy(user).agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"),
-                                 F.max(time_col).alias("_hi"))
-    dense = F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_block) / F.col("_n"))
-    return stats.select(user, F.least(F.lit(width), F.greatest(F.lit(1), dense)).cast("long").alias("_w"))
+                                 F.max(time_col).alias("_hi")).where(F.col("_n") > rows_per_block)
+    dense = F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_block) / F.col("_n"))).cast("long")
+    return stats.where(dense < width).select(user, dense.alias("_w"))
 
 
 def blocked(df: DataFrame, time_col: str = "sec", width: int = BLOCK_SECONDS,
@@ -125,8 +128,9 @@ def blocked(df: DataFrame, time_col: str = "sec", width: int = BLOCK_SECONDS,
     """
     df = df.where(F.col(user).isNotNull() & F.col(time_col).isNotNull())
     if rows_per_block:
-        df = df.join(learner_widths(df, time_col, width, user, rows_per_block), user)
-        blk = F.floor(F.col(time_col) / F.col("_w"))
+        # Few learners are dense, so the log keeps its place and is not gathered by learner.
+        df = df.join(F.broadcast(learner_widths(df, time_col, width, user, rows_per_block)), user, "left")
+        blk = F.floor(F.col(time_col) / F.coalesce("_w", F.lit(width)))
     else:
         blk = F.floor(F.col(time_col) / F.lit(width))
     df = df.withColumn(BLK, blk.cast("long"))
@@ -152,8 +156,15 @@ def running(df: DataFrame, part: Sequence[str], specs: Sequence[tuple[str, str,
     ``specs`` holds ``(name, how, expr, include_current)`` with ``how`` in
     ``sum``, ``max`` and ``min``. A sum over no rows is 0; a max or min over no
     rows is NULL. ``df`` must carry the block column (see :func:`blocked`).
+
+    One pass through a test holds no more rows than the test has items, so
+    groups by pass are small and take a plain window.
     """
     part = list(part)
+    if "attempt" in part:
+        w = Window.partitionBy(*part).orderBy(*order)
+        near = {n: _AGG[how](e).over(w.rowsBetween(UNB, 0 if cur else -1)) for n, how, e, cur in specs}
+        return df.select("*", *[(F.coalesce(near[n], F.lit(0)) if how == "sum" else near[n]).alias(n) for n, how, _, _ in specs])
     keys = [*part, BLK]
     df = shared(df)
     blocks = df.groupBy(*keys).agg(*[_AGG[how](e).alias(f"_bk_{n}") for n, how, e, _ in specs])
@@ -263,8 +274,8 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], bucket: Column,
 def value_buckets(df: DataFrame, col: str, n: int = 256, rel_error: float = 0.001) -> Column:
     """An order-preserving bucket of a numeric column from approximate quantiles.
 
-    Only ``n`` boundary values reach the driver; the bucket itself is a
-    binary search in the JVM.
+    Only ``n`` boundary values reach the driver; the bucket is the number of
+    boundaries below the value.
     """
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(col, probs, rel_error)))
@@ -309,11 +320,6 @@ def whole(df: DataFrame, part: Sequence[str], specs: Sequence[tuple[str, str, Co
     return df.join(keyed, keys, "left")
 
 
-def row_index(df: DataFrame, part: Sequence[str], out: str = "_idx") -> DataFrame:
-    """0-based position of each row within its ``part`` group, in order."""
-    return running(df, part, [(out, "sum", F.lit(1), False)])
-
-
 def lag_by_index(df: DataFrame, part: Sequence[str], idx: str, col: str,
                  lags: Sequence[int], prefix: str) -> DataFrame:
     """Add ``{prefix}{k}`` = ``col`` of the row ``k`` places earlier in the group.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.scalars import category
 from learnlog.operators import encode as E
+from learnlog.operators import frames as X
 from learnlog.operators import history as H
 from learnlog.operators import ordering as R
 from learnlog.operators import sequences as Q
@@ -159,3 +160,25 @@ def stratified_holdout_table(spark: SparkSession, folder: str) -> DataFrame:
               .join(last, "row_id", "left"))
     return out.select("row_id", "user_id", F.when(F.col("held") & F.col("_last").isNotNull(), "valid")
                       .otherwise("train").alias("split"))
+
+
+def move_rows_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold out whole learners, then move all but their last rows back into training."""
+    log = answer_log(spark, folder).dropDuplicates(["row_id"])
+    users = R.per_user(log).withColumn("stratum", F.col("accuracy") > HOLDOUT_THRESHOLD)
+    held = V.stratified_holdout(users.select("user_id", "stratum"), "stratum", 0.3, V.SEED)
+    last = R.last_rows(log).select("user_id", F.col("row_id").alias("_last"))
+    dealt = log.join(held.select("user_id", "held").join(last, "user_id"), "user_id")
+    valid = F.col("held") & (F.col("row_id") == F.col("_last"))
+    return dealt.select(*[F.col(c) for c in ("row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag")],
+                        F.when(valid, "valid").otherwise("train").alias("split"), (F.col("held") & ~valid).alias("moved"))
+
+
+def drop_incomplete_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each answer with the learner's four previous answers, tags and problem numbers; only complete rows."""
+    number = F.substring("item_id", -3, 3)
+    log = answer_log(spark, folder).withColumn("problem_number", F.when(number.rlike(r"\A[0-9]{3}\z"), F.expr("try_cast(right(item_id, 3) AS INT)") - 1))
+    values = ["answer", "tag", "problem_number"]
+    d = H.lag_features(H.prepare(log), values)
+    shifted = [f"{c}_shift{k}" for k in (1, 2, 3, 4) for c in values]
+    return X.drop_incomplete(d.select("row_id", "user_id", *values, *shifted), [*values, *shifted])

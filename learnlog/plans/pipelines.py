@@ -108,21 +108,18 @@ def timing_features_table(spark: SparkSession, folder: str) -> DataFrame:
     return timing_features(log, log)
 
 
-# Classes of the one-hot step columns: item number within a test (0-based),
-# pass number and 10-second time class.
-PROBLEM_CLASSES = list(range(13))
+# Ten-second classes of the capped solve time.
 TIME_CLASSES = list(range(1, 31))
 
 
-def sequence_features(log: DataFrame, train: DataFrame, max_len: int = 300, augment: bool = True,
-                      attempt_classes: int = 3) -> DataFrame:
+def sequence_features(log: DataFrame, train: DataFrame, max_len: int = 300, augment: bool = True) -> DataFrame:
     """Padded per-learner model input.
 
     With ``augment`` the histories are first cut into pseudo-learners
     (chunks of ``max_len`` steps from the newest end), and every feature is
     computed per pseudo-learner. Steps carry one-hot vectors of the item's
-    number, the pass number (the last class also holding later passes) and
-    the solve-time class; the item, tag and test means fitted on ``train``;
+    number, the pass number and the solve-time class, with as many classes as
+    the log has; the item, tag and test means fitted on ``train``;
     and the min-max scaled log solve time. Only the last ``max_len`` steps
     are kept, left-padded, with a mask.
     """
@@ -138,14 +135,16 @@ def sequence_features(log: DataFrame, train: DataFrame, max_len: int = 300, augm
         d = S.apply_lookup(d, fitted, kind, fields=("mean",))
     d = d.withColumn("log_time", log_scale("time"))
     d = E.min_max_scale(d, E.fit_range(d, ["log_time"]), ["log_time"])
-    d = d.withColumn("time_class", time_bucket("time")).withColumn(
-        "attempt_class", F.least(F.col("attempt"), F.lit(attempt_classes - 1)).cast("int"))
+    d = d.withColumn("time_class", time_bucket("time"))
+    d = O.shared(d)
+    most = d.agg(F.max("problem_number"), F.max("attempt")).first()
+    problem_classes, attempt_classes = (list(range(int(m or 0) + 1)) for m in most)
 
     def one_hot(col, classes):
         return F.array(*[(F.col(col) == F.lit(v)).cast("int") for v in classes])
 
-    d = (d.withColumn("problem_onehot", one_hot("problem_number", PROBLEM_CLASSES))
-          .withColumn("attempt_onehot", one_hot("attempt_class", list(range(attempt_classes))))
+    d = (d.withColumn("problem_onehot", one_hot("problem_number", problem_classes))
+          .withColumn("attempt_onehot", one_hot("attempt", attempt_classes))
           .withColumn("time_onehot", one_hot("time_class", TIME_CLASSES)))
     for c in ("item_mean", "tag_mean", "test_mean"):
         d = d.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
@@ -153,7 +152,7 @@ def sequence_features(log: DataFrame, train: DataFrame, max_len: int = 300, augm
             "log_time_scaled", "answer"]
     recent = Q.keep_recent(d, max_len)
     seqs = Q.to_sequences(recent, cols)
-    widths = {"problem_onehot": len(PROBLEM_CLASSES), "attempt_onehot": attempt_classes,
+    widths = {"problem_onehot": len(problem_classes), "attempt_onehot": len(attempt_classes),
               "time_onehot": len(TIME_CLASSES)}
     out = seqs
     for c in cols:

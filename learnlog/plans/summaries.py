@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlog.functions.scalars import rate_bucket
@@ -189,3 +189,15 @@ def approx_describe_table(spark: SparkSession, folder: str) -> DataFrame:
 def first_rows_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each learner's first answer row in time order, with all its columns."""
     return R.last_rows(_once(spark, folder), last=False)
+
+
+def head_rows_table(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first and last ``n`` rows in learner and time order, to check a load by eye."""
+    log = answer_log(spark, folder).dropDuplicates(["row_id"])
+    order = ["user_id", "ts", "row_id"]
+    # Two top-n selections of n rows each; only these are numbered.
+    head = log.orderBy(*order).limit(n)
+    tail = log.orderBy(*[F.desc(c) for c in order]).limit(n)
+    both = head.withColumn("part", F.lit("head")).unionByName(tail.withColumn("part", F.lit("tail")))
+    position = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return both.select("part", position.alias("position"), "row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag")

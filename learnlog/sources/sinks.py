@@ -61,6 +61,21 @@ def read_fold_predictions(spark: SparkSession, pattern: str) -> DataFrame:
     return df.withColumn("fold", F.regexp_extract(F.col("_metadata.file_path"), r"fold[_=-]?(\d+)", 1).cast("int"))
 
 
+def read_run_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """``run, fold, id, prediction`` of all files ``RUN-output_FOLD.csv`` below ``root``.
+
+    Run and fold come from the file's path; a folder may carry the path's name
+    in its encoded form, as partitioned writers name it. Files without a fold are left out; ``nan`` is NULL.
+    """
+    df = (spark.read.schema("id BIGINT, prediction DOUBLE").option("header", True).option("nanValue", "nan")
+          .option("recursiveFileLookup", True).csv(root))
+    path = F.url_decode(F.url_decode("_metadata.file_path"))
+    name = r"([^/]+)-output_([0-9]+)\.csv"
+    found = df.select(F.regexp_extract(path, name, 1).alias("run"), F.regexp_extract(path, name, 2).alias("fold"), "id",
+                      F.when(~F.isnan("prediction"), F.col("prediction")).alias("prediction"))
+    return found.where("fold <> ''").withColumn("fold", F.col("fold").cast("int"))
+
+
 def write_metrics(df: DataFrame, path: str) -> str:
     """Scores per run and fold as JSON lines."""
     df.write.mode("errorifexists").json(path)

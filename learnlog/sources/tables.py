@@ -35,7 +35,8 @@ def read_interactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """
     if fmt == "parquet":
         return spark.read.schema(schemas.ANSWER_LOG).parquet(path)
-    raw = (spark.read.option("header", True).option("mode", "FAILFAST")
+    # Only an empty field without quotes is NULL; quotes inside text are doubled.
+    raw = (spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", "\u0000").option("escape", '"')
            .schema("userID BIGINT, assessmentItemID STRING, testId STRING, "
                    "answerCode INT, Timestamp STRING, KnowledgeTag INT")
            .csv(path)

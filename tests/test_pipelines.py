@@ -85,14 +85,11 @@ def test_sequence_features_shapes(spark):
     for r in seqs:
         real = sum(r["mask"])
         assert real == min(r["length"], 20) and len(r["mask"]) == 20
-        for c, width in (("problem_onehot", 13), ("attempt_onehot", 3), ("time_onehot", 30)):
+        for c in ("problem_onehot", "attempt_onehot", "time_onehot"):
             assert len(r[c]) == 20
-            sums = [sum(v) for v in r[c]]
-            assert all(len(v) == width for v in r[c])
-            # One class per real step (an item number beyond the classes gives none), none on padding.
-            assert all(s == 0 for s in sums[:20 - real])
-            if c != "problem_onehot":
-                assert all(s == 1 for s in sums[20 - real:])
+            assert all(len(v) == len(seqs[0][c][0]) for v in r[c])
+            # One class per real step, none on padding.
+            assert [sum(v) for v in r[c]] == r["mask"]
 
 
 def test_wide_item_level_matches_job(spark, wide):
