@@ -29,46 +29,40 @@ from pyspark.sql import functions as F
 from learnlog.llm.components import components
 from learnlog.llm.tables import stored
 
-# Filters a vector passes on average: two vectors at a cosine of 0.95 share about half of them.
-PASSED = 32
+# Filters a vector passes: each vector's cap is as wide as that takes, so none is left without.
+PASSED = 40
 # Vectors a filter should hold on average; more vectors get more and narrower filters.
 HELD = 100
 BLOCK = 1500
 
 
-def tail(z: float) -> float:
-    """The share of a normal distribution above ``z``."""
-    return 0.5 * math.erfc(z / math.sqrt(2))
-
-
-def product_code(dim: int, vectors: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray, float]:
-    """Two tables of code words (as columns over all coordinates) and the cap's threshold."""
+def product_code(dim: int, vectors: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of code words, as columns over all coordinates."""
     words = max(24, math.ceil(math.sqrt(PASSED * max(1, vectors) / HELD)))
-    low, high = 0.0, 8.0
-    while high - low > 1e-6:
-        z = (low + high) / 2
-        low, high = (z, high) if tail(z) * words * words > PASSED else (low, z)
     rng = np.random.default_rng(seed)
     turn = np.linalg.qr(rng.normal(size=(dim, dim)))[0]
     half = (dim + 1) // 2
     code = []
     for part in (turn[:, :half], turn[:, half:]):
         w = rng.normal(size=(part.shape[1], words))
-        code.append(part @ (w / np.maximum(np.linalg.norm(w, axis=0), 1e-12) * math.sqrt(part.shape[1] / dim)))
-    return code[0], code[1], low / math.sqrt(dim)
-
-
-def passed_filters(x: np.ndarray, code: tuple[np.ndarray, np.ndarray, float]) -> list[np.ndarray]:
-    """For each unit vector the sorted numbers of all filters whose threshold it exceeds."""
-    left, right, least = x @ code[0], x @ code[1], code[2]
-    order = np.argsort(-right, axis=1)
-    out = []
-    for a, b, o in zip(left, right, order, strict=True):
-        first = np.flatnonzero(a >= least - b[o[0]])
-        many = np.searchsorted(-b[o], a[first] - least, "right")
-        second = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        out.append(np.sort(np.repeat(first, many) * len(b) + o[second]))
-    return out
+        code.append(part @ (w / np.maximum(np.linalg.norm(w, axis=0), 1e-12)))
+    return code[0], code[1]
+
+
+def passed_filters(x: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For each unit vector the sorted numbers of the :data:`PASSED` directions it exceeds most.
+
+    The pair of the i-th best word on the left and the j-th best on the right is
+    outdone by i * j - 1 others, so only pairs with i * j up to PASSED can be among them.
+    """
+    left, right = x @ code[0], x @ code[1]
+    first, second = np.argsort(-left, axis=1)[:, :PASSED], np.argsort(-right, axis=1)[:, :PASSED]
+    rank = np.arange(1, first.shape[1] + 1)
+    i, j = np.nonzero(rank[:, None] * rank <= PASSED)
+    sums = np.take_along_axis(left, first, 1)[:, i] + np.take_along_axis(right, second, 1)[:, j]
+    best = np.argpartition(-sums, PASSED - 1, axis=1)[:, :PASSED]
+    row = np.arange(len(x))[:, None]
+    return np.sort(first[row, i[best]] * left.shape[1] + second[row, j[best]], axis=1)
 
 
 def unit_rows(vectors: pd.Series | list) -> np.ndarray:
