@@ -40,6 +40,8 @@ from learnlog.llm.tables import stored
 SKETCH = 64
 BLOCK = 4096
 LEAF = 8
+# Bits of the map that tells candidates' texts from others; 64 of them are a row, so it can always be broadcast.
+MAP_BITS = 1 << 25
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -240,6 +242,20 @@ def join_texts(ids: np.ndarray, sets: list[np.ndarray], split: int, percent: int
     return ids[np.array(links, np.int64).reshape(-1, 2)]
 
 
+def possibly_in(rows: DataFrame, ids: DataFrame, col: str) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``ids``, and without a shuffle.
+
+    Ids are marked in a bitmap of fixed size. More than some tens of millions
+    of ids fill it; then fewer rows are spared, but none is ever lost.
+    """
+    place = F.pmod(F.xxhash64(col), F.lit(MAP_BITS))
+    word, bit = F.floor(place / 64).alias("_word"), (place % 64).cast("int")
+    marks = (ids.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+             .groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+    return (rows.withColumn("_word", word).join(F.broadcast(marks), "_word")
+            .where(F.getbit("_bits", bit) == 1).drop("_word", "_bits"))
+
+
 def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` inside candidate groups, from the whole texts.
 
@@ -248,11 +264,11 @@ def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: st
     """
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts"))
     blocks = F.ceil(F.col("texts") / BLOCK)
-    members = (groups.join(sizes, "component").where("texts > 1")
-               .select(F.col("node").alias("_doc"), "component", blocks.alias("blocks"),
-                       F.pmod(F.xxhash64("node"), blocks).alias("block")))
+    members = stored(groups.join(sizes, "component").where("texts > 1")
+                     .select(F.col("node").alias("_doc"), "component", blocks.alias("blocks"),
+                             F.pmod(F.xxhash64("node"), blocks).alias("block")), "candidates")
     texts = docs.select(F.col(id_col).cast("long").alias("_doc"), F.col(text_col).cast("string").alias("_text"))
-    rows = (texts.join(members, "_doc")
+    rows = (possibly_in(texts, members, "_doc").join(members, "_doc")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                     "block", "_doc", "_text"))

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from learnlog.llm.components import components
-from learnlog.llm.shingle_join import near_copies
+from learnlog.llm.shingle_join import near_copies, possibly_in
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -71,3 +71,12 @@ def test_repeated_rows_and_empty_table(spark):
 ])
 def test_components(spark, pairs, want):
     assert {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()} == want
+
+
+def test_id_map_spares_most_other_rows_and_loses_none(spark):
+    rows = spark.range(-5000, 5000).withColumnRenamed("id", "_doc")
+    wanted = rows.where("_doc % 50 = 0")
+    left = {r[0] for r in possibly_in(rows, wanted, "_doc").collect()}
+    assert {r[0] for r in wanted.collect()} <= left
+    assert len(left) < 250
+    assert possibly_in(rows, wanted.limit(0), "_doc").isEmpty()
