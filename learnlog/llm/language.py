@@ -13,10 +13,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlog.llm import words as W
+from learnlog.llm.tables import stored
 
 SIZE = 4096
 MOST_PER_LANGUAGE = 500
@@ -68,8 +69,8 @@ def train_svm(x: np.ndarray, y: np.ndarray, rounds: int = 300, strength: float =
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
     w, mean = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for t in range(1, rounds + 1):
-        wrong = y * (x @ w) < 1
-        w -= (strength * w - (share * y * wrong) @ x) / (strength * (t + 10))
+        wrong = y * (x @ w.astype(x.dtype)) < 1
+        w -= (strength * w - (share * y * wrong).astype(x.dtype) @ x) / (strength * (t + 10))
         mean += (w - mean) * 2 / (t + 1)
     return mean
 
@@ -124,19 +125,17 @@ def held_out(doc: Column) -> Column:
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Train on up to :data:`MOST_PER_LANGUAGE` texts per language, chosen by a hash of the id.
+    """Train on about :data:`MOST_PER_LANGUAGE` texts per language, or all where there are fewer.
 
-    Held-out documents and those without language, text or letters are not used.
+    A hash of the id picks them at a rate that the language's number of texts
+    gives. Held-out documents and those without language, text or letters are
+    not used.
     """
     usable = docs.where(~held_out(F.col(id_col)) & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    chance = F.xxhash64(F.col(id_col), F.lit(5))
-    ranked = usable.select(F.col(id_col).alias("doc"), F.col(lang_col).alias("lang"), chance.alias("chance"))
-    # Few rows per language and partition meet: each partition first sends on its own lowest hashes.
-    lowest = ranked.withColumn("part", F.spark_partition_id())
-    near = Window.partitionBy("lang", "part").orderBy("chance", "doc")
-    lowest = lowest.withColumn("n", F.row_number().over(near)).where(F.col("n") <= MOST_PER_LANGUAGE)
-    last = Window.partitionBy("lang").orderBy("chance", "doc")
-    chosen = lowest.withColumn("n", F.row_number().over(last)).where(F.col("n") <= MOST_PER_LANGUAGE).select("doc", "lang")
+    usable = usable.select(F.col(id_col).alias("doc"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rates = stored(usable.groupBy(F.col("lang").alias("_lang")).agg((MOST_PER_LANGUAGE / F.count(F.lit(1))).alias("rate")), "language-rates")
+    chance = F.pmod(F.xxhash64("doc", F.lit(5)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    texts = usable.join(rates, (F.col("lang") == F.col("_lang")) & (chance < F.col("rate"))).select("lang", "text")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,9 +144,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(x)), pa.array([r.tobytes() for r in x])], names=["lang", "profile"])
                 row += len(x)
 
-    # At most MOST_PER_LANGUAGE ids per language.
-    texts = docs.join(F.broadcast(chosen.withColumnsRenamed({"doc": "_doc", "lang": "_lang"})), docs[id_col] == F.col("_doc"))
-    rows = texts.select("_lang", docs[text_col]).mapInArrow(profile, "lang string, profile binary").collect()
+    rows = texts.mapInArrow(profile, "lang string, profile binary").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r.lang, bytes(r.profile)))
