@@ -19,8 +19,11 @@ from __future__ import annotations
 import html as references
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache
 from zlib import crc32
 
 import pandas as pd
@@ -49,29 +52,56 @@ SIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices pager pagination popup promo "
     "promotion related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Of these, words for texts by or about others, which can be longer than the page's own.
+OTHERS = frozenset(
+    "ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter promo promotion related replies reply "
+    "sponsor sponsored".split())
+# With one of these, a name such as has-sidebar tells an element's state and not what it is.
+STATES = frozenset("has no with without open closed enabled disabled".split())
 # A text that this many pages of a host share word for word belongs to the wrapper.
 FIXED_PAGES = 3
 SLOT = -1
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """One element of a page; ``marks`` are its class, id and role."""
+
+    name: str
+    marks: str
+
+    @property
+    def key(self) -> str:
+        return f"{self.name}.{self.marks}" if self.marks else self.name
+
+
+Block = tuple[tuple[Element, ...], str]
+
+
+@lru_cache(10_000)
+def side_words(marks: str) -> frozenset[str]:
+    """The side words by which class, id and role say what an element is."""
+    names = [re.split(r"[^a-z]+", name) for name in marks.lower().split()]
+    return SIDE_WORDS.intersection(word for name in names if STATES.isdisjoint(name) for word in name)
+
+
 def is_side(name: str, marks: str) -> bool:
-    return name in NEVER_MAIN or not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+    return name in NEVER_MAIN or bool(side_words(marks))
 
 
-def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
+def text_blocks(html: str) -> Iterator[Block]:
     """Each block of text in page order with the open elements around it.
 
-    An element is written as its name and, after a dot, its class, id and role.
     Unclosed elements end with the element around them.
     """
-    path: list[tuple[str, str]] = []
+    path: list[Element] = []
     held: list[str] = []
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
+    def flush() -> Iterator[Block]:
         text = " ".join(references.unescape("".join(held)).split())
         held.clear()
         if text:
-            yield tuple(key for _, key in path), text
+            yield tuple(path), text
 
     for token in TOKEN.finditer(html):
         if token["text"]:
@@ -84,20 +114,20 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             elif name in BLOCKS or name in NEVER_MAIN or (marks and not token["end"] and is_side(name, marks)):
                 yield from flush()
                 if token["end"]:
-                    at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), None)
+                    at = next((i for i in range(len(path) - 1, -1, -1) if path[i].name == name), None)
                     if at is not None:
                         del path[at:]
                 elif name != "hr":
-                    if path and (path[-1][0] == "p" or path[-1][0] in ENDED.get(name, ())):
+                    if path and (path[-1].name == "p" or path[-1].name in ENDED.get(name, ())):
                         path.pop()
-                    path.append((name, f"{name}.{marks}" if marks else name))
-            elif token["end"] and any(n == name for n, _ in path):
+                    path.append(Element(name, marks))
+            elif token["end"] and any(e.name == name for e in path):
                 yield from flush()
-                del path[max(i for i, (n, _) in enumerate(path) if n == name):]
+                del path[max(i for i, e in enumerate(path) if e.name == name):]
     yield from flush()
 
 
-def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> dict:
+def page_wrapper(blocks: list[Block]) -> dict:
     """One page as a wrapper: ``{key, held, optional, repeated, text, inside}``.
 
     ``held`` counts the pages with a text in that very place.
@@ -105,7 +135,7 @@ def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> dict:
     top = _element("")
     for path, text in blocks:
         node = top
-        for key in path:
+        for key in (e.key for e in path):
             if not node["inside"] or node["inside"][-1]["key"] != key:
                 node["inside"].append(_element(key))
             node = node["inside"][-1]
@@ -151,18 +181,52 @@ def fixed_texts(wrapper: dict, path: tuple[str, ...] = ()) -> Iterator[tuple[tup
         yield from fixed_texts(node, (*path, node["key"]))
 
 
-def in_article(path: tuple[str, ...]) -> bool:
-    return any(key.partition(".")[0] in ("article", "main") for key in path)
+def in_article(path: tuple[Element, ...]) -> bool:
+    return any(e.name in ("article", "main") for e in path)
+
+
+def own_blocks(blocks: list[Block]) -> tuple[list[Block], bool]:
+    """The blocks outside side elements, and whether an article or main element among them is the whole content.
+
+    A form, or an element that only its class, id or role calls a side element,
+    is none if it holds the page's main element, its longest article or, on
+    pages without these, most of the text.
+    """
+    blocks = [(path, text) for path, text in blocks if not any(e.name in NEVER_MAIN and e.name != "form" for e in path)]
+    sides = {e for path, _ in blocks for e in path if e.name not in ("html", "body") and is_side(e.name, e.marks)}
+    clean = [(path, text) for path, text in blocks if sides.isdisjoint(path)]
+    if not sides:
+        return clean, any(in_article(path) for path, _ in clean)
+    sizes: Counter[Element] = Counter()
+    around: dict[Element, tuple[Element, ...]] = {}
+    for path, text in blocks:
+        for i, e in enumerate(path):
+            sizes[e] += len(text)
+            if e.name in ("article", "main"):
+                around[e] = path[:i + 1]
+    rest = sum(len(text) for _, text in clean)
+    others = {e for e in sides if not OTHERS.isdisjoint(side_words(e.marks))}
+    if around:
+        best = max(around, key=lambda e: (e.name == "main", others.isdisjoint(around[e]), sizes[e]))
+        wide = sides.intersection(around[best])
+        longer = best.name == "main" or sizes[best] > rest
+        if wide and not longer and not others.isdisjoint(wide):
+            wide = set()
+    else:
+        wide, longer = {e for e in sides - others if 2 * sizes[e] > sum(len(text) for _, text in blocks)}, True
+    sides -= wide
+    kept = [(path, text) for path, text in blocks if sides.isdisjoint(path)]
+    # An article that is shorter than the text around its side element can be a teaser, so both stay.
+    return kept, any(in_article(path) for path, _ in kept) and (longer or any(in_article(path) for path, _ in clean))
 
 
-def main_text(blocks: list[tuple[tuple[str, ...], str]], fixed: set[tuple[tuple[str, ...], int]]) -> str:
+def main_text(blocks: list[Block], fixed: set[tuple[tuple[str, ...], int]]) -> str:
     """The page's blocks that are its own text, one to a line."""
-    kept = [(path, text) for path, text in blocks
-            if not any(is_side(*key.partition(".")[::2]) for key in path if key.partition(".")[0] not in ("html", "body"))]
-    if any(in_article(path) for path, _ in kept):
+    kept, articles = own_blocks(blocks)
+    if articles:
         kept = [(path, text) for path, text in kept if in_article(path)]
     else:
-        kept = [(path, text) for path, text in kept if (path, crc32(text.encode(errors="replace"))) not in fixed]
+        kept = [(path, text) for path, text in kept if (tuple(e.key for e in path), crc32(text.encode(errors="replace"))) not in fixed]
     return "\n".join(text for _, text in kept)
 
 

@@ -47,6 +47,23 @@ def test_article_without_its_surroundings(spark):
     assert page_texts(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_side_words_and_forms_around_the_whole_page(spark):
+    story, more = "<article><p>The story</p></article>", "<div class='sidebar'>Latest</div><div id='comments'><article>A reply longer than it</article></div>"
+    pages = {
+        f"<div class='layout has-sidebar'>{story}{more}</div>": "The story",
+        f"<div class='site no-header'>{story}</div><p>A long line below that no name marks</p>": "The story",
+        f"<form action='/'><div>{story}</div>{more}</form>": "The story",
+        f"<div class='sidebar-layout'>{story}<div class='menu'>Home</div></div>": "The story",
+        f"{story}{more}": "The story",
+        "<main class='header-page'><p>The story</p></main><p>A long line below that no name marks</p>": "The story",
+        "<form><div class='widget-page'><p>The story</p><div class='ad'>Buy</div></div></form>": "The story",
+        "<div class='story'>The long story</div><div class='related'><article>Another</article></div>": "The long story",
+        "<div class='ad'>Buy</div><article></article>": "",
+    }
+    rows = [(i, f"http://{i}.org/", html, None) for i, html in enumerate(pages)]
+    assert {r.page: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()} == dict(enumerate(pages.values()))
+
+
 def test_text_that_all_pages_share_is_not_theirs(spark):
     rows = [(i, "http://h.org/", f"<div><p>Welcome to the site</p><section><p>Story {i}</p></section></div>", None) for i in range(5)]
     assert {r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()} == {f"Story {i}" for i in range(5)}
