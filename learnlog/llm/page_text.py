@@ -1,32 +1,28 @@
 """Main text of web pages by wrappers inferred per host.
 
-A wrapper is a regular expression without alternatives that all pages of a host
-match: a tree of elements, some optional, some repeated, with fixed texts and
-text slots. It starts as one page's token stream. Aligning it with another page
-resolves each mismatch: elements that one side lacks become optional, runs of
-the same element become one repeated element, and a text that differs becomes a
-slot. Alignment can be done in any order, so every task first aligns the pages
-it holds, and only the wrappers are brought together per host.
-
-The main text is then what the wrapper's article elements hold, or its whole
-body if it has none, without elements whose names say that they are something
-else (menus, footers, adverts, comments) and without fixed texts outside
-articles.
+A wrapper is what the pages of a host have in common: places, given by the
+elements around them, that some pages can lack and others repeat. A place whose
+text differs anywhere is a slot; one that holds the same text on several
+different pages is fixed. Every task first combines the pages it holds, and the
+places are then brought together by an aggregate over host and place, so that no
+host is gathered in one task. Copies of a page count as one page.
+
+The main text is then what the page's article elements hold, or its whole body
+if it has none, without elements whose names say that they are something else
+(menus, footers, adverts, comments) and without fixed texts outside articles.
 """
 
 from __future__ import annotations
 
 import html as references
-import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from zlib import crc32
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +54,10 @@ OTHERS = frozenset(
     "sponsor sponsored".split())
 # With one of these, a name such as has-sidebar tells an element's state and not what it is.
 STATES = frozenset("has no with without open closed enabled disabled".split())
-# A text that this many pages of a host share word for word belongs to the wrapper.
+# A text that this many different pages of a host share word for word belongs to the wrapper.
 FIXED_PAGES = 3
-SLOT = -1
+# Places a task combines before it passes them on.
+MOST_PLACES = 200_000
 
 
 @dataclass(eq=False, slots=True)
@@ -127,58 +124,35 @@ def text_blocks(html: str) -> Iterator[Block]:
     yield from flush()
 
 
-def page_wrapper(blocks: list[Block]) -> dict:
-    """One page as a wrapper: ``{key, held, optional, repeated, text, inside}``.
+def number(text: str) -> int:
+    """A 64-bit number that stands for a text, the same in every task."""
+    return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
-    ``held`` counts the pages with a text in that very place.
+
+@lru_cache(100_000)
+def place_inside(place: int, key: str, run: int) -> int:
+    return number(f"{place} {run} {key}")
+
+
+def placed(blocks: list[Block]) -> Iterator[tuple[int, int]]:
+    """The place and a checksum of each block's text.
+
+    The same element several times in a row is one repeated element; after
+    another element, it is a new one.
     """
-    top = _element("")
+    places: dict[Element | None, int] = {None: 0}
+    last: dict[Element | None, str] = {}
+    runs: Counter[tuple[Element | None, str]] = Counter()
     for path, text in blocks:
-        node = top
-        for key in (e.key for e in path):
-            if not node["inside"] or node["inside"][-1]["key"] != key:
-                node["inside"].append(_element(key))
-            node = node["inside"][-1]
-        mark = crc32(text.encode(errors="replace"))
-        node["repeated"] |= node["text"] is not None
-        node["held"] = 1
-        node["text"] = mark if node["text"] in (None, mark) else SLOT
-    return top
-
-
-def _element(key: str) -> dict:
-    return {"key": key, "held": 0, "optional": False, "repeated": False, "text": None, "inside": []}
-
-
-def align(a: dict, b: dict) -> dict:
-    """The wrapper of all pages of both."""
-    text = b["text"] if a["text"] is None else a["text"] if b["text"] in (None, a["text"]) else SLOT
-    inside: list[dict] = []
-    x, y = a["inside"], b["inside"]
-    keys_x, keys_y = [n["key"] for n in x], [n["key"] for n in y]
-    steps = [("equal", 0, len(x), 0, len(y))] if keys_x == keys_y else SequenceMatcher(None, keys_x, keys_y, autojunk=False).get_opcodes()
-    for step, i, j, k, m in steps:
-        if step == "equal":
-            found = [align(p, q) for p, q in zip(x[i:j], y[k:m], strict=True)]
-        else:
-            found = [n | {"optional": True} for n in x[i:j] + y[k:m]]
-        for node in found:
-            # The same element twice in a row is one repeated element.
-            if inside and inside[-1]["key"] == node["key"]:
-                held = max(inside[-1]["held"], node["held"])
-                inside[-1] = align(inside[-1], node) | {"repeated": True, "held": held}
-            else:
-                inside.append(node)
-    return {"key": a["key"], "held": a["held"] + b["held"], "optional": a["optional"] or b["optional"],
-            "repeated": a["repeated"] or b["repeated"], "text": text, "inside": inside}
-
-
-def fixed_texts(wrapper: dict, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], int]]:
-    """Places of the wrapper that hold the same text on all of at least :data:`FIXED_PAGES` pages."""
-    if wrapper["text"] not in (None, SLOT) and wrapper["held"] >= FIXED_PAGES:
-        yield path, wrapper["text"]
-    for node in wrapper["inside"]:
-        yield from fixed_texts(node, (*path, node["key"]))
+        above = None
+        for e in path:
+            if e not in places:
+                if last.get(above) != e.key:
+                    last[above] = e.key
+                    runs[above, e.key] += 1
+                places[e] = place_inside(places[above], e.key, runs[above, e.key])
+            above = e
+        yield places[above], crc32(text.encode(errors="replace"))
 
 
 def in_article(path: tuple[Element, ...]) -> bool:
@@ -220,40 +194,51 @@ def own_blocks(blocks: list[Block]) -> tuple[list[Block], bool]:
     return kept, any(in_article(path) for path, _ in kept) and (longer or any(in_article(path) for path, _ in clean))
 
 
-def main_text(blocks: list[Block], fixed: set[tuple[tuple[str, ...], int]]) -> str:
-    """The page's blocks that are its own text, one to a line."""
+def main_text(blocks: list[Block], fixed: dict[int, int]) -> str:
+    """The page's blocks that are its own text, one to a line; ``fixed`` has the wrapper's texts by place."""
     kept, articles = own_blocks(blocks)
     if articles:
         kept = [(path, text) for path, text in kept if in_article(path)]
-    else:
-        kept = [(path, text) for path, text in kept if (tuple(e.key for e in path), crc32(text.encode(errors="replace"))) not in fixed]
+    elif fixed:
+        shared = {path[-1] if path else None for (path, _), (place, text) in zip(blocks, placed(blocks), strict=True) if fixed.get(place) == text}
+        kept = [(path, text) for path, text in kept if (path[-1] if path else None) not in shared]
     return "\n".join(text for _, text in kept)
 
 
-def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(host, wrapper)``: one wrapper in JSON for each host."""
+def fixed_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``(host, fixed)``: for hosts that have any, the checksums of fixed texts by place."""
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, dict] = {}
+        found: dict[tuple[str, int], tuple[int, int, set[int]]] = {}
+
+        def combined() -> pa.RecordBatch:
+            # A place with different texts is a slot whatever its pages are.
+            rows = [(host, place, low, high, page) for (host, place), (low, high, seen) in found.items()
+                    for page in (seen if low == high else [None])]
+            found.clear()
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            kinds = [pa.string(), *[pa.int64()] * 4]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                              names=["host", "place", "low", "high", "page"])
+
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                page = page_wrapper(list(text_blocks(html or "")))
-                found[host] = align(found[host], page) if host in found else page
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w in found.values()], pa.string())],
-                                         names=["host", "wrapper"])
-
-    def per_host(group: pd.DataFrame) -> pd.DataFrame:
-        wrappers = [json.loads(w) for w in sorted(group["wrapper"])]
-        whole = wrappers[0]
-        for other in wrappers[1:]:
-            whole = align(whole, other)
-        return pd.DataFrame({"host": [group["host"].iat[0]], "wrapper": [json.dumps(whole)]})
+                blocks = list(text_blocks(html or ""))
+                page = number("\n".join(text for _, text in blocks))
+                for place, text in placed(blocks):
+                    low, high, seen = found.get((host, place), (text, text, set()))
+                    if len(seen) < FIXED_PAGES:
+                        seen.add(page)
+                    found[host, place] = min(low, text), max(high, text), seen
+                if len(found) > MOST_PLACES:
+                    yield combined()
+        yield combined()
 
     host, _ = host_and_path(F.col(url_col))
-    parts = pages.select(host.alias("host"), F.col(html_col).cast("string")).mapInArrow(per_task, "host string, wrapper string")
-    # Two rounds, so that a host on very many tasks is not brought together at once.
-    parts = parts.withColumn("part", F.pmod(F.hash("wrapper"), F.lit(32)))
-    return parts.groupBy("host", "part").applyInPandas(per_host, "host string, wrapper string").groupBy("host").applyInPandas(
-        per_host, "host string, wrapper string")
+    places = pages.select(host.alias("host"), F.col(html_col).cast("string")).mapInArrow(
+        per_task, "host string, place long, low long, high long, page long")
+    places = places.groupBy("host", "place").agg(F.min("low").alias("text"), F.max("high").alias("high"), F.count_distinct("page").alias("pages"))
+    fixed = places.where((F.col("text") == F.col("high")) & (F.col("pages") >= FIXED_PAGES))
+    return fixed.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("place", "text"))).alias("fixed"))
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -261,21 +246,17 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Pages without a URL share the wrapper of the empty host.
     """
-    wrappers = stored(infer_wrappers(pages, url_col, html_col), "wrappers").withColumnsRenamed({"host": "_host", "wrapper": "_wrapper"})
+    wrappers = stored(fixed_texts(pages, url_col, html_col), "wrappers").withColumnsRenamed({"host": "_host", "fixed": "_fixed"})
     host, _ = host_and_path(pages[url_col])
-    rows = pages.join(wrappers, host == F.col("_host")).select(
-        pages[id_col].cast("long"), pages[url_col].cast("string"), pages[html_col].cast("string"), "_wrapper")
+    rows = pages.join(wrappers, host == F.col("_host"), "left").select(
+        pages[id_col].cast("long"), pages[url_col].cast("string"), pages[html_col].cast("string"), "_fixed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set] = {}
         for whole in batches:
             for first, last, _, _ in text_chunks(whole.column(2)):
-                batch, texts = whole.slice(first, last - first), []
-                for html, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                    if wrapper not in known:
-                        known = known if len(known) < 1000 else {}
-                        known[wrapper] = set(fixed_texts(json.loads(wrapper)))
-                    texts.append(main_text(list(text_blocks(html or "")), known[wrapper]))
+                batch = whole.slice(first, last - first)
+                texts = [main_text(list(text_blocks(html or "")), dict(fixed or ()))
+                         for html, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page", "url", "text"])
 
     return rows.mapInArrow(extract, "page long, url string, text string")

@@ -69,6 +69,13 @@ def test_text_that_all_pages_share_is_not_theirs(spark):
     assert {r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()} == {f"Story {i}" for i in range(5)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rows = [(i, f"http://h.org/a?from={i}", "<div><h1>Title</h1><p>Only paragraph</p></div>", None) for i in range(4)]
+    rows += [(i, f"http://h.org/{i}", f"<section><p>Welcome</p><div>Story {i}</div></section>", None) for i in range(4, 8)]
+    want = {i: "Title\nOnly paragraph" if i < 4 else f"Story {i}" for i in range(8)}
+    assert {r.page: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()} == want
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: datetime(2024, 1, 1) + timedelta(hours=n)
     tag = lambda t, **more: {"ETag": t, **more}
