@@ -9,7 +9,9 @@ host is gathered in one task. Copies of a page count as one page.
 
 The main text is then what the page's article elements hold, or its whole body
 if it has none, without elements whose names say that they are something else
-(menus, footers, adverts, comments) and without fixed texts outside articles.
+(menus, footers, adverts, comments). Of several articles, those with nothing but
+fixed texts are the site's and not the page's; without articles, fixed texts go
+one by one.
 """
 
 from __future__ import annotations
@@ -159,6 +161,11 @@ def in_article(path: tuple[Element, ...]) -> bool:
     return any(e.name in ("article", "main") for e in path)
 
 
+def article_around(path: tuple[Element, ...]) -> Element:
+    """The innermost article or main element."""
+    return next(e for e in reversed(path) if e.name in ("article", "main"))
+
+
 def own_blocks(blocks: list[Block]) -> tuple[list[Block], bool]:
     """The blocks outside side elements, and whether an article or main element among them is the whole content.
 
@@ -199,9 +206,13 @@ def main_text(blocks: list[Block], fixed: dict[int, int]) -> str:
     kept, articles = own_blocks(blocks)
     if articles:
         kept = [(path, text) for path, text in kept if in_article(path)]
-    elif fixed:
+    if fixed:
         shared = {path[-1] if path else None for (path, _), (place, text) in zip(blocks, placed(blocks), strict=True) if fixed.get(place) == text}
-        kept = [(path, text) for path, text in kept if (path[-1] if path else None) not in shared]
+        own = [(path, text) for path, text in kept if (path[-1] if path else None) not in shared]
+        if articles:
+            chosen = {article_around(path) for path, _ in own}
+            own = [(path, text) for path, text in kept if article_around(path) in chosen] or kept
+        kept = own
     return "\n".join(text for _, text in kept)
 
 

@@ -76,6 +76,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()} == want
 
 
+def test_articles_that_all_pages_share_are_not_theirs(spark):
+    rows = [(i, f"http://h.org/{i}", f"<main><article><p>Join us</p></article><div><article><h1>News</h1><p>Story {i}</p></article></div></main>", None)
+            for i in range(4)]
+    assert {r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()} == {f"News\nStory {i}" for i in range(4)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: datetime(2024, 1, 1) + timedelta(hours=n)
     tag = lambda t, **more: {"ETag": t, **more}
