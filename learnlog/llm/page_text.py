@@ -58,6 +58,8 @@ OTHERS = frozenset(
 STATES = frozenset("has no with without open closed enabled disabled".split())
 # A text that this many different pages of a host share word for word belongs to the wrapper.
 FIXED_PAGES = 3
+# Places on a smaller share of a host's pages have a class or id of their own and are no part of the wrapper.
+COMMON = 0.1
 # Places a task combines before it passes them on.
 MOST_PLACES = 200_000
 
@@ -71,7 +73,8 @@ class Element:
 
     @property
     def key(self) -> str:
-        return f"{self.name}.{self.marks}" if self.marks else self.name
+        """What the element has in common with its like on other pages: digits are wildcards."""
+        return f"{self.name}.{re.sub('[0-9]+', '*', self.marks)}" if self.marks else self.name
 
 
 Block = tuple[tuple[Element, ...], str]
@@ -219,36 +222,43 @@ def main_text(blocks: list[Block], fixed: dict[int, int]) -> str:
 def fixed_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(host, fixed)``: for hosts that have any, the checksums of fixed texts by place."""
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, int], tuple[int, int, set[int]]] = {}
+        # By host and place: lowest and highest checksum, pages, and some different ones of them. No place stands for all of the host.
+        found: dict[tuple[str, int | None], tuple[int, int, int, set[int]]] = {}
 
         def combined() -> pa.RecordBatch:
             # A place with different texts is a slot whatever its pages are.
-            rows = [(host, place, low, high, page) for (host, place), (low, high, seen) in found.items()
-                    for page in (seen if low == high else [None])]
+            rows = [(host, place, low, high, 0 if i else n, page) for (host, place), (low, high, n, seen) in found.items()
+                    for i, page in enumerate(seen if low == high else [None])]
             found.clear()
-            columns = zip(*rows, strict=True) if rows else [()] * 5
-            kinds = [pa.string(), *[pa.int64()] * 4]
+            columns = zip(*rows, strict=True) if rows else [()] * 6
+            kinds = [pa.string(), *[pa.int64()] * 5]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                              names=["host", "place", "low", "high", "page"])
+                                              names=["host", "place", "low", "high", "n", "page"])
 
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 blocks = list(text_blocks(html or ""))
                 page = number("\n".join(text for _, text in blocks))
+                here: dict[int | None, set[int]] = {None: {0}}
                 for place, text in placed(blocks):
-                    low, high, seen = found.get((host, place), (text, text, set()))
+                    here.setdefault(place, set()).add(text)
+                for place, texts in here.items():
+                    low, high, n, seen = found.get((host, place), (min(texts), max(texts), 0, set()))
                     if len(seen) < FIXED_PAGES:
                         seen.add(page)
-                    found[host, place] = min(low, text), max(high, text), seen
+                    found[host, place] = min(low, *texts), max(high, *texts), n + 1, seen
                 if len(found) > MOST_PLACES:
                     yield combined()
         yield combined()
 
     host, _ = host_and_path(F.col(url_col))
     places = pages.select(host.alias("host"), F.col(html_col).cast("string")).mapInArrow(
-        per_task, "host string, place long, low long, high long, page long")
-    places = places.groupBy("host", "place").agg(F.min("low").alias("text"), F.max("high").alias("high"), F.count_distinct("page").alias("pages"))
-    fixed = places.where((F.col("text") == F.col("high")) & (F.col("pages") >= FIXED_PAGES))
+        per_task, "host string, place long, low long, high long, n long, page long")
+    places = stored(places.groupBy("host", "place").agg(F.min("low").alias("text"), F.max("high").alias("high"), F.sum("n").alias("n"),
+                                                        F.count_distinct("page").alias("pages")), "places")
+    hosts = places.where("place IS NULL").select("host", F.col("n").alias("all_pages"))
+    fixed = places.where(F.col("place").isNotNull() & (F.col("text") == F.col("high")) & (F.col("pages") >= FIXED_PAGES))
+    fixed = fixed.join(hosts, "host").where(F.col("n") >= COMMON * F.col("all_pages"))
     return fixed.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("place", "text"))).alias("fixed"))
 
 

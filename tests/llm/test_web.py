@@ -82,6 +82,15 @@ def test_articles_that_all_pages_share_are_not_theirs(spark):
     assert {r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()} == {f"News\nStory {i}" for i in range(4)}
 
 
+def test_names_of_single_pages_are_no_places_of_their_own(spark):
+    # Every page comes in three versions that differ in a line below the text.
+    names = [f"post-{i}" for i in range(5)] + ["".join("abcdefghij"[int(d)] for d in str(i)) for i in range(100, 115)]
+    rows = [(3 * i + v, f"http://{'n' if i < 5 else 'w'}.org/{i}?v={v}", f"<div id='{name}'><p>Story {i}</p></div><p>Seen {v} times</p>", None)
+            for i, name in enumerate(names) for v in range(3)]
+    got = {r.page: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {3 * i + v: f"Story {i}\nSeen {v} times" for i in range(len(names)) for v in range(3)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: datetime(2024, 1, 1) + timedelta(hours=n)
     tag = lambda t, **more: {"ETag": t, **more}
