@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from learnlog.llm.tables import stored
 
 ALLOW, BLOCK = "allow", "block"
-# Leading path segments a template tells apart; the rest count as one wildcard.
+# Leading path segments a template tells apart, more if a rule has more; the rest count as one wildcard.
 LEVELS = 4
 # A segment keeps its name if it has this share of its siblings' pages.
 COMMON = 0.05
@@ -52,16 +52,21 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def path_template(path: Column) -> Column:
+def rule_levels(rules: Mapping[str, str]) -> int:
+    """Levels that tell apart all that rules do: beyond the longest rule, labels no longer depend on the path."""
+    return max([LEVELS, *(sum(part != "" for part in rule.split("/")[1:]) for rule in rules)])
+
+
+def path_template(path: Column, levels: int = LEVELS) -> Column:
     """The path's first segments with digits as wildcards, and ``**`` for any more."""
     parts = F.filter(F.split(F.regexp_replace(path, r"[0-9]+", "*"), "/"), lambda s: s != "")
-    return F.when(F.size(parts) > LEVELS, F.concat(F.slice(parts, 1, LEVELS), F.array(F.lit("**")))).otherwise(parts)
+    return F.when(F.size(parts) > levels, F.concat(F.slice(parts, 1, levels), F.array(F.lit("**")))).otherwise(parts)
 
 
-def template_verdicts(templates: DataFrame) -> DataFrame:
+def template_verdicts(templates: DataFrame, levels: int = LEVELS) -> DataFrame:
     """``(host, parts, template, purity)`` from rows ``(host, parts, pages, labelled, blocked)``."""
     tree = templates.withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    for level in range(levels):
         part = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
         here = tree.select("*", part.alias("part"))
         siblings = here.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
@@ -96,12 +101,13 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
     """
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page"), host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("parts", path_template(F.col("path")))
+    levels = rule_levels(rules)
+    rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("parts", path_template(F.col("path"), levels))
     said = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None).cast("string"))
     rows = rows.withColumn("said", said)
     counts = rows.groupBy("host", "parts").agg(F.count(F.lit(1)).alias("pages"), F.count("said").alias("labelled"),
                                                F.count_if(F.col("said") == BLOCK).alias("blocked"))
-    judged = stored(template_verdicts(stored(counts, "path-templates")), "template-verdicts")
+    judged = stored(template_verdicts(stored(counts, "path-templates"), levels), "template-verdicts")
     learned = F.when(F.col("purity") >= PURITY, BLOCK).otherwise(ALLOW)
     return rows.join(judged, ["host", "parts"]).select("page", "host", "path", "rule", F.coalesce("said", learned).alias("verdict"),
                                                        "template", "purity")

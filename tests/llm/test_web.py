@@ -30,6 +30,12 @@ def test_templates_learn_from_ruled_pages(spark):
     assert got == {i: "block" if i < 20 else "allow" for i in got}
 
 
+def test_templates_reach_as_deep_as_rules(spark):
+    rows = [(i, f"http://a.org/x/y/z/w/{'ads' if i < 10 else 'news'}/{i}", None, None) for i in range(30)]
+    got = {r.page: r.verdict for r in judge_urls(spark.createDataFrame(rows, PAGES), {"a.org/x/y/z/w/ads/": "block"}).collect()}
+    assert got == {i: "block" if i < 10 else "allow" for i in got}
+
+
 def test_article_without_its_surroundings(spark):
     def page(i, body):
         return f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav>
