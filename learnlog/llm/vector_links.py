@@ -10,9 +10,9 @@ exceeds are read off two sorted lists without trying each of them.
 
 Pairs that share a filter are compared in double precision inside tasks; each
 link is counted at the lowest filter the two share, so counts are exact and no
-pair leaves a task. The caps are sized for vectors of some tens of dimensions or more;
-with a few dimensions links can be missed. Filters with many vectors are cut into blocks, and each pair
-of blocks is a task of its own.
+pair leaves a task. Caps are made as wide as it takes for nearly all pairs to share
+a filter, which with a few dimensions means few filters with many vectors each.
+Such filters are cut into blocks, and each pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
@@ -31,22 +31,49 @@ from learnlog.llm.tables import stored
 
 # Filters a vector passes: each vector's cap is as wide as that takes, so none is left without.
 PASSED = 40
-# Vectors a filter should hold on average; more vectors get more and narrower filters.
+# Share of random pairs at the least cosine that must have a filter in common; closer pairs share more.
+RECALL = 0.999
+# Vectors a filter should hold on average, if RECALL allows; more vectors get more and narrower filters.
 HELD = 100
 BLOCK = 1500
 
 
-def product_code(dim: int, vectors: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables of code words, as columns over all coordinates."""
+def product_code(dim: int, vectors: int, cosine: float = 0.95, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of code words, as columns over all coordinates.
+
+    There are as many words as :data:`HELD` asks for, or fewer if too many pairs
+    would be missed. With the fewest, any two vectors share a filter, as each
+    passes more than half of them.
+    """
     words = max(24, math.ceil(math.sqrt(PASSED * max(1, vectors) / HELD)))
-    rng = np.random.default_rng(seed)
-    turn = np.linalg.qr(rng.normal(size=(dim, dim)))[0]
-    half = (dim + 1) // 2
-    code = []
-    for part in (turn[:, :half], turn[:, half:]):
-        w = rng.normal(size=(part.shape[1], words))
-        code.append(part @ (w / np.maximum(np.linalg.norm(w, axis=0), 1e-12)))
-    return code[0], code[1]
+    fewest = math.ceil(math.sqrt(PASSED))
+    pairs = random_pairs(dim, cosine)
+    while True:
+        rng = np.random.default_rng(seed)
+        turn = np.linalg.qr(rng.normal(size=(dim, dim)))[0]
+        half = (dim + 1) // 2
+        code = []
+        for part in (turn[:, :half], turn[:, half:]):
+            w = rng.normal(size=(part.shape[1], words))
+            code.append(part @ (w / np.maximum(np.linalg.norm(w, axis=0), 1e-12)))
+        if words == fewest or share_a_filter(*pairs, (code[0], code[1])) >= RECALL:
+            return code[0], code[1]
+        words = max(fewest, words * 3 // 4)
+
+
+def random_pairs(dim: int, cosine: float, n: int = 4000, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors ``x`` and ``y`` with the given cosine between those of the same row."""
+    x, y = np.random.default_rng(seed).normal(size=(2, n, dim))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-12)
+    return x, cosine * x + math.sqrt(max(0.0, 1 - cosine**2)) * y
+
+
+def share_a_filter(x: np.ndarray, y: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> float:
+    """The share of rows whose two vectors pass a filter in common."""
+    both = np.sort(np.concatenate([passed_filters(x, code), passed_filters(y, code)], axis=1), axis=1)
+    return float((both[:, 1:] == both[:, :-1]).any(1).mean())
 
 
 def passed_filters(x: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -134,7 +161,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
 
 def _links_of_length(usable: DataFrame, dim: int, total: int, cosine: float) -> tuple[DataFrame, DataFrame]:
-    code = product_code(dim, total)
+    code = product_code(dim, total, cosine)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

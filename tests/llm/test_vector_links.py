@@ -1,6 +1,6 @@
 import numpy as np
 
-from learnlog.llm.vector_links import vector_links
+from learnlog.llm.vector_links import product_code, random_pairs, share_a_filter, vector_links
 
 SCHEMA = "vec_id long, embedding array<float>, component string"
 
@@ -23,6 +23,11 @@ def test_same_links_as_comparing_all_pairs(spark, monkeypatch):
     assert all(got[i][0] <= want[i][0] for i in want)
 
 
+def test_short_vectors_share_filters_too():
+    for dim, vectors in ((2, 1000), (4, 1_000_000), (8, 1_000_000), (64, 1_000_000)):
+        assert share_a_filter(*random_pairs(dim, 0.95, seed=9), product_code(dim, vectors)) > 0.995
+
+
 def test_odd_vectors(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0], [1e-30, 2e-30], [1.0, 2.0], [3e38, 3e38]]
     odd = [v + [0.0] * 30 if v and len(v) == 2 else v for v in odd]
