@@ -1,4 +1,4 @@
-"""Exact duplicate texts, found with an extendible-hash index on shared files.
+"""Exact duplicate texts, found by grouping and kept in an extendible-hash index on shared files.
 
 Texts are equal when they are the same bytes after removing white space. The
 index holds one entry per distinct text under its 64-bit key:
