@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.llm import exact_copies as copies
-from learnlog.llm import language, mixing, page_text, pieces, quality, shingle_join, url_filter, vector_links
+from learnlog.llm import language, mixing, page_text, periodic_runs, pieces, quality, shingle_join, url_filter, vector_links
 from learnlog.llm.tables import table
 
 URL_RULES = {
@@ -81,3 +81,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share four fifths of their five-word shingles."""
     found = shingle_join.near_copies(table(spark, folder, "documents"))
     return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How often each document repeats words on end, its run of most periods, and checksums of
+    all its runs and of the text without them."""
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    found = periodic_runs.periodic_runs(docs).select("doc", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                                                     F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+    return found.select(F.col("doc").alias("doc_id"), "n_runs", "best.start", "best.length", "best.period",
+                        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

@@ -1,7 +1,7 @@
 """Words and word hashes of whole Arrow text columns, computed with NumPy.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return. All words of a chunk of texts are hashed together: a
+feed and carriage return, or other than the bytes of another table. All words of a chunk of texts are hashed together: a
 running polynomial sum over the bytes gives the hash of any stretch as the
 difference of two sums, so no Python code runs per word.
 """
@@ -16,8 +16,10 @@ import pyarrow as pa
 U64 = np.uint64
 CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+# All ASCII characters but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
@@ -67,9 +69,9 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         first = last
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where words start and end, and where each text's words begin in that list."""
-    space = _SPACE[data]
+    space = breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.empty(len(data), bool)
@@ -86,10 +88,15 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and where each text's words begin in that list."""
     starts, ends, at = word_spans(data, bounds)
+    return hashes_of(data, starts, ends, lower), at
+
+
+def hashes_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes; with ``lower``, A-Z count as a-z."""
     if not len(starts):
-        return np.zeros(0, U64), at
+        return np.zeros(0, U64)
     up, down = _power_tables(len(data) + 1)
     sums = np.empty(len(data) + 1, U64)
     sums[0] = 0
     np.cumsum((_LOWER[data] if lower else data).astype(U64) * up[1:] + up[1:], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), at
+    return mix((sums[ends] - sums[starts]) * down[starts])
