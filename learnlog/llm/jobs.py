@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.llm import exact_copies as copies
-from learnlog.llm import language, mixing, page_text, periodic_runs, pieces, quality, shingle_join, url_filter, vector_links
+from learnlog.llm import contamination, language, mixing, page_text, periodic_runs, pieces, quality, shingle_join, url_filter, vector_links, whitening
 from learnlog.llm.tables import table
 
 URL_RULES = {
@@ -83,6 +83,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
 
 
+def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """How much of each document stands in benchmark items, and a checksum of those items' ids."""
+    found = contamination.contamination(docs, items)
+    return found.select(F.col("doc").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of the benchmark."""
+    return contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on its four main components, scaled to unit variance; deviations beyond a long are null."""
+    found = whitening.whitened_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)")).withColumnRenamed("vec", "vec_id")
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """How often each document repeats words on end, its run of most periods, and checksums of
     all its runs and of the text without them."""

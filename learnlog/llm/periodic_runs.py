@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.llm.words import U64, mix, text_chunks, word_hashes
+from learnlog.llm.words import U64, mix, shingle_hashes, text_chunks, word_hashes
 
 RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
@@ -98,11 +98,7 @@ def runs_of(words: np.ndarray, at: np.ndarray, least: int, times: int) -> dict[i
     # A run shares all its words but the first period with itself.
     fewest = max(1, least - least // times)
     own = words ^ np.repeat(mix(np.arange(1, len(at), dtype=U64)), np.diff(at))
-    if len(own) < fewest:
-        return {}
-    ahead = own[:len(own) - fewest + 1].copy()
-    for k in range(1, fewest):
-        ahead = mix(ahead) + own[k:len(own) - fewest + 1 + k]
+    ahead = shingle_hashes(own, fewest)
     ordered = np.sort(ahead)
     again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     if not len(again):

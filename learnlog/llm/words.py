@@ -20,8 +20,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 # All ASCII characters but letters and digits.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -98,5 +98,14 @@ def hashes_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: boo
     up, down = _power_tables(len(data) + 1)
     sums = np.empty(len(data) + 1, U64)
     sums[0] = 0
-    np.cumsum((_LOWER[data] if lower else data).astype(U64) * up[1:] + up[1:], out=sums[1:])
+    np.cumsum((LOWER[data] if lower else data).astype(U64) * up[1:] + up[1:], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, as far as there are so many."""
+    n = max(0, len(hashes) - width + 1)
+    found = hashes[:n].copy()
+    for k in range(1, width):
+        found = mix(found) + hashes[k:n + k]
+    return found
