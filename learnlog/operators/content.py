@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlog.operators import encode as E
 from learnlog.operators import ordered as O
 
 CONTENT_ORDER = ("timestamp", "row_id")
@@ -67,3 +68,31 @@ def sample_index(log: DataFrame) -> DataFrame:
 def edge_rows(log: DataFrame, last: bool) -> DataFrame:
     """Each learner's first or last event, all columns kept."""
     return O.first_last(log, ["user_id"], order=CONTENT_ORDER, last=last).select(*log.columns)
+
+
+EVENT_CODES = {"content": "content_id", "container": "task_container_id", "tags": "tags"}
+
+
+def question_events(log: DataFrame, questions: DataFrame) -> DataFrame:
+    """Answered questions with the catalog's tag set; NULL for a question that it lacks."""
+    tags = questions.select(F.col("question_id").alias("content_id"), "tags")
+    rows = log.where(F.col("content_type_id") == 0).select("row_id", "user_id", "timestamp", "content_id", "task_container_id", "answered_correctly")
+    return rows.join(tags, "content_id", "left")
+
+
+def training_windows(events: DataFrame, vocab: DataFrame, steps: int = 20, width: int = BLOCK_MS) -> DataFrame:
+    """One window per answered question: the question and up to ``steps - 1`` that the learner answered before.
+
+    Each channel is an array of ``steps`` values, oldest first and padded with 0
+    on the left: codes of question, bundle and tag set from ``vocab`` (see
+    :func:`learnlog.operators.encode.fit_offsets`), the answer, and a mask.
+    Returns a log placed by learner and block.
+    """
+    coded = E.apply_offsets(events, vocab, list(EVENT_CODES.values()))
+    coded = coded.select("row_id", "user_id", "timestamp", *[F.col(f"{c}_enc").alias(name) for name, c in EVENT_CODES.items()],
+                         F.col("answered_correctly").alias("answer"))
+    channels = [*EVENT_CODES, "answer"]
+    d = O.trailing(prepare_content(coded, width), ["user_id"], channels, steps, "_window", order=CONTENT_ORDER)
+    padding = F.array_repeat(F.lit(0), F.lit(steps) - F.size("_window"))
+    windows = [F.concat(padding, F.col(f"_window.{c}")).alias(c) for c in channels]
+    return d.select("row_id", "user_id", O.BLK, *windows, F.concat(padding, F.array_repeat(F.lit(1), F.size("_window"))).alias("mask"))

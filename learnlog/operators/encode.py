@@ -57,15 +57,9 @@ def fit_offsets(df: DataFrame, cols: Sequence[str], order: str = "row_id") -> Da
     appear; ids start at 1 and run on from column to column. 0 stays free for
     a missing value.
     """
-    parts = []
-    for i, c in enumerate(cols):
-        parts.append(df.where(F.col(c).isNotNull())
-                       .groupBy(F.col(c).cast("string").alias("value"))
-                       .agg(F.min(order).alias("_first"))
-                       .select(F.lit(i).alias("_ci"), F.lit(c).alias("column"), "value", "_first"))
-    firsts = parts[0]
-    for p in parts[1:]:
-        firsts = firsts.unionByName(p)
+    values = F.array(*[F.struct(F.lit(i).alias("_ci"), F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(cols)])
+    firsts = (df.select(F.col(order).alias("_o"), F.explode(values).alias("_v")).where(F.col("_v.value").isNotNull())
+                .groupBy("_v._ci", "_v.column", "_v.value").agg(F.min("_o").alias("_first")))
     bucket = F.struct(F.col("_ci"), F.floor(F.col("_first") / F.lit(1 << 16)))
     ranked = O.global_rank(firsts, ["_ci", "_first", "value"], bucket, "_r")
     return ranked.select("column", "value", (F.col("_r") + 1).cast("int").alias("id"))

@@ -239,6 +239,41 @@ def neighbors(df: DataFrame, part: Sequence[str], cols: Sequence[str],
     return out.select(*keep, *new_cols)
 
 
+def trailing(df: DataFrame, part: Sequence[str], cols: Sequence[str], n: int, out: str, order: Sequence[str] = ORDER) -> DataFrame:
+    """Add ``out``: the last ``n`` (two or more) rows of the group up to this one, oldest first.
+
+    Each is a struct of ``cols``; early rows have fewer. What a block's first
+    rows lack comes from the last ``n - 1`` rows of the blocks before it, so
+    windows run on over the edges of blocks and no group is gathered.
+    """
+    keys, order, row = [*part, BLK], list(order), F.struct(*cols)
+    df = shared(df)
+    ends = df.withColumn("_q", F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order]))).where(F.col("_q") < n)
+    ends = ends.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*order, row.alias("_r")))).alias("_t"))
+    # The n - 1 blocks before hold at least n - 1 rows.
+    before = F.flatten(F.collect_list("_t").over(Window.partitionBy(*part).orderBy(BLK).rowsBetween(1 - n, -1)))
+    before = ends.select(*keys, before.alias("_t")).select(*keys, F.transform(_last("_t", n - 1), lambda r: r["_r"]).alias("_before"))
+    here = F.collect_list(row).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0))
+    d = df.join(before, keys, "left").withColumn(out, here)
+    both = d.withColumn("_before", F.when(F.size(out) < n, F.concat("_before", out)))
+    return both.withColumn(out, F.when(F.size(out) < n, _last("_before", n)).otherwise(F.col(out))).drop("_before")
+
+
+def _last(array: str, n: int) -> Column:
+    """The last ``n`` elements of an array, or all if it has fewer."""
+    return F.slice(array, F.greatest(F.lit(1), F.size(array) - n + 1), F.lit(n))
+
+
+def per_learner(df: DataFrame, table: DataFrame, user: str = "user_id") -> DataFrame:
+    """Attach a table with one row per learner to a blocked log.
+
+    The table is joined to the list of blocks first and that to the log by
+    (learner, block), so a learner's rows stay where they are, in many tasks.
+    """
+    df = shared(df)
+    return df.join(df.select(user, BLK).distinct().join(table, user), [user, BLK], "left")
+
+
 def seeded_hash(key: str | Column, seed: int) -> Column:
     """``md5(seed:key)``: a reproducible random order of keys."""
     k = F.col(key) if isinstance(key, str) else key

@@ -19,8 +19,11 @@ from learnlog.operators import encode as E
 from learnlog.operators import history as H
 from learnlog.operators import ordered as O
 from learnlog.operators import sequences as Q
+from learnlog.operators import splits as V
 from learnlog.operators import stats as S
 from learnlog.operators import timing as T
+from learnlog.session import run_dir
+from learnlog.sources import sinks
 from learnlog.sources.tables import answer_log, read_table
 
 # Left-closed 10-second bins of the capped solve time, 0..30 (0, 10, ..., 310).
@@ -195,3 +198,19 @@ def content_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_features_table(spark: SparkSession, folder: str) -> DataFrame:
     return content_features(spark, folder)
+
+
+def pretrain_samples(log: DataFrame, questions: DataFrame, steps: int = 20, out_dir: str | None = None, width: int = C.BLOCK_MS) -> DataFrame:
+    """Samples for pre-training a sequence model on the content log: one window per answered question.
+
+    Seven tenths of the learners, drawn with a seed, are for training, the
+    others for validation. The codes' vocabulary is stored, so that later logs
+    can be encoded alike.
+    """
+    spark = log.sparkSession
+    events = C.question_events(log, questions)
+    vocab = E.fit_offsets(events, list(C.EVENT_CODES.values()))
+    vocab = sinks.load_fitted(spark, sinks.save_fitted(vocab, run_dir(spark, "pretrain_vocab", out_dir)))
+    windows = C.training_windows(events, vocab, steps, width)
+    split = V.split_users(log.where(F.col("content_type_id") == 0).select("user_id"), 0.7)
+    return O.per_learner(windows, split).select("row_id", "user_id", "split", *C.EVENT_CODES, "answer", "mask")

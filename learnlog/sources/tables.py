@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+# Text comes back exactly: only an empty field without quotes is NULL, and quotes inside text are doubled.
+CSV_OPTIONS = {"header": True, "mode": "FAILFAST", "nullValue": "\u0000", "escape": '"'}
+
+
+def read_catalog(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read the catalog ``name`` (``questions`` or ``lectures``) with its declared types.
+
+    A CSV file must have a header with the catalog's column names.
+    """
+    reader = spark.read.schema(schemas.TABLES[name])
+    return reader.parquet(path) if fmt == "parquet" else reader.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+
+
 def read_interactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read an answer log.
 
@@ -35,8 +48,7 @@ def read_interactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """
     if fmt == "parquet":
         return spark.read.schema(schemas.ANSWER_LOG).parquet(path)
-    # Only an empty field without quotes is NULL; quotes inside text are doubled.
-    raw = (spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", "\u0000").option("escape", '"')
+    raw = (spark.read.options(**CSV_OPTIONS)
            .schema("userID BIGINT, assessmentItemID STRING, testId STRING, "
                    "answerCode INT, Timestamp STRING, KnowledgeTag INT")
            .csv(path)
