@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from learnlog.functions.scalars import cut, log_scale, parse_ids, slow_flag, time_bucket
 from learnlog.operators import content as C
 from learnlog.operators import encode as E
+from learnlog.operators import frames as X
 from learnlog.operators import history as H
 from learnlog.operators import ordered as O
+from learnlog.operators import ordering as R
 from learnlog.operators import sequences as Q
 from learnlog.operators import splits as V
 from learnlog.operators import stats as S
 from learnlog.operators import timing as T
+from learnlog.plans.model_inputs import HOLDOUT_THRESHOLD
+from learnlog.plans.models import select_features
 from learnlog.session import run_dir
 from learnlog.sources import sinks
-from learnlog.sources.tables import answer_log, read_table
+from learnlog.sources.tables import answer_log, both_logs, read_table
 
 # Left-closed 10-second bins of the capped solve time, 0..30 (0, 10, ..., 310).
 TIME_BIN_EDGES = [10 * i for i in range(32)]
@@ -44,6 +48,9 @@ def _stats(train: DataFrame) -> DataFrame:
 def wide_features(log: DataFrame, train: DataFrame) -> DataFrame:
     """The 35 tabular features per answer of ``log``, with statistics fitted on ``train``.
 
+    ``log`` can hold the training rows beside others, marked by a column
+    ``source`` with 'train'; the result then has that column too.
+
     Id parts, target statistics of item, test and tag, learner history,
     per-test history, passes, pass tallies and streaks, sitting clock,
     capped solve time with its slow flag and 10-second bin, item level and
@@ -64,13 +71,14 @@ def wide_features(log: DataFrame, train: DataFrame) -> DataFrame:
     for kind in ("test", "item", "tag"):
         d = S.apply_lookup(d, fitted, kind, fields=("mean", "sum"))
     # Item level needs the training rows' solve times; when they are the rows at hand, reuse them.
-    timed_train = d if log is train else T.solve_time_by_user(H.prepare(train))
+    marked = ["source"] if "source" in log.columns else []
+    timed_train = d if log is train else d.where(F.col("source") == "train") if marked else T.solve_time_by_user(H.prepare(train))
     level = T.item_level(timed_train).select("item_id", "level")
     order = S.item_order(train)
     d = d.join(level, "item_id", "left").join(order.select("test_id", "item_id", "order"), ["test_id", "item_id"], "left")
     d = (d.withColumn("slow", slow_flag("time"))
           .withColumn("time_bin", cut("time", TIME_BIN_EDGES, right=False)))
-    return d.select(*WIDE_COLUMNS)
+    return d.select(*marked, *WIDE_COLUMNS)
 
 
 def wide_features_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +86,53 @@ def wide_features_table(spark: SparkSession, folder: str) -> DataFrame:
     return wide_features(log, log)
 
 
+# The wide features under the names that models are fitted with.
+MODEL_COLUMNS = {
+    "KnowledgeTag": "tag", "test_mean": "test_mean", "test_sum": "test_sum", "ItemID_mean": "item_mean", "ItemID_sum": "item_sum",
+    "tag_mean": "tag_mean", "tag_sum": "tag_sum", "problem_number": "problem_number", "test_pre": "test_pre", "test_post": "test_post",
+    "userSolTime": "clock_mean", "userTestTime": "clock", "userTestAnswer": "right", "userTestWrong": "wrong", "userTestContAnswer": "right_run",
+    "userTestContWrong": "wrong_run", "userTestCorrectRate": "rate", "correctAnswer": "prior_right", "totalAnswer": "prior_count", "userAcc": "prior_acc",
+    "problem_time_diff_in_user": "time", "time_elapsed_over_300": "slow", "level_assessment": "level", "origin_problem_order": "order",
+    "user_total_correct_cnt": "k_right", "user_total_ans_cnt": "k", "user_total_acc": "k_acc", "total_num_prob_in_test": "n", "nth_test": "attempt",
+    "user_test_ans_cnt": "pos", "user_test_correct_cnt_per_test": "attempt_right", "user_acc_per_test": "attempt_acc", "int_KnowledgeTag": "tag",
+    "test_total_id": "test_total_id", "time_diff_to_bins": "time_bin",
+}
+
+
+def filled_features(logs: DataFrame, out_dir: str) -> DataFrame:
+    """Wide features as numbers, with missing values replaced by means of the training rows.
+
+    ``logs`` marks its rows by ``source``; only those marked 'train' are fitted
+    on. The features are written to ``out_dir`` first and the means beside them;
+    filling reads both back, as scoring rows that come later would. A column
+    without any value in the training rows stays as it is.
+    """
+    spark = logs.sparkSession
+    number = lambda c: F.nanvl(F.expr(f"try_cast({c} AS double)"), F.lit(None).cast("double"))
+    wide = wide_features(logs, logs.where(F.col("source") == "train"))
+    wide = wide.select("source", "row_id", "user_id", "answer", *[number(c).alias(name) for name, c in MODEL_COLUMNS.items()])
+    wide = sinks.read_features(spark, sinks.write_features(wide, f"{out_dir}/features"))
+    means = X.fit_means(wide.where(F.col("source") == "train"), list(MODEL_COLUMNS))
+    return X.fill_mean(wide, sinks.load_fitted(spark, sinks.save_fitted(means, f"{out_dir}/means")))
+
+
+def fill_mean_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Features of both logs, complete and ready for fitting and scoring."""
+    return filled_features(both_logs(spark, folder), run_dir(spark, "fill_mean", out_dir))
+
+
+def select_features_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Feature selection on held-out learners' last rows; everything else trains and is fitted on."""
+    base = run_dir(spark, "select_features", out_dir)
+    log = answer_log(spark, folder)
+    rows = log.distinct()
+    users = R.per_user(rows).withColumn("stratum", F.col("accuracy") > HOLDOUT_THRESHOLD)
+    held = V.stratified_holdout(users.select("user_id", "stratum"), "stratum", 0.3).where("held")
+    last = R.last_rows(rows.select("row_id", "user_id", "ts")).join(held, "user_id", "left_semi").select("row_id", F.lit("valid").alias("source"))
+    marked = log.join(last, "row_id", "left").withColumn("source", F.coalesce("source", F.lit("train")))
+    return select_features(filled_features(marked, base), list(MODEL_COLUMNS), base)
+
+
 def timing_features(log: DataFrame, train: DataFrame) -> DataFrame:
     """Per answer: pass number and position, seconds since the pass started, the
     gap since the learner's previous pass ended, the pass duration, the
@@ -115,16 +170,13 @@ def timing_features_table(spark: SparkSession, folder: str) -> DataFrame:
 TIME_CLASSES = list(range(1, 31))
 
 
-def sequence_features(log: DataFrame, train: DataFrame, max_len: int = 300, augment: bool = True) -> DataFrame:
-    """Padded per-learner model input.
+def sequence_steps(log: DataFrame, train: DataFrame, max_len: int = 300, augment: bool = True) -> DataFrame:
+    """Per answer: id parts, pass number, solve time with its class and log scale, and the
+    item, tag and test means fitted on ``train``.
 
-    With ``augment`` the histories are first cut into pseudo-learners
-    (chunks of ``max_len`` steps from the newest end), and every feature is
-    computed per pseudo-learner. Steps carry one-hot vectors of the item's
-    number, the pass number and the solve-time class, with as many classes as
-    the log has; the item, tag and test means fitted on ``train``;
-    and the min-max scaled log solve time. Only the last ``max_len`` steps
-    are kept, left-padded, with a mask.
+    With ``augment`` the histories are first cut into pseudo-learners (chunks of
+    ``max_len`` steps from the newest end), and every value is computed per
+    pseudo-learner.
     """
     d = H.prepare(log)
     if augment:
@@ -136,26 +188,49 @@ def sequence_features(log: DataFrame, train: DataFrame, max_len: int = 300, augm
     fitted = _stats(train)
     for kind in ("item", "tag", "test"):
         d = S.apply_lookup(d, fitted, kind, fields=("mean",))
-    d = d.withColumn("log_time", log_scale("time"))
-    d = E.min_max_scale(d, E.fit_range(d, ["log_time"]), ["log_time"])
-    d = d.withColumn("time_class", time_bucket("time"))
-    d = O.shared(d)
-    most = d.agg(F.max("problem_number"), F.max("attempt")).first()
-    problem_classes, attempt_classes = (list(range(int(m or 0) + 1)) for m in most)
-
-    def one_hot(col, classes):
-        return F.array(*[(F.col(col) == F.lit(v)).cast("int") for v in classes])
-
-    d = (d.withColumn("problem_onehot", one_hot("problem_number", problem_classes))
-          .withColumn("attempt_onehot", one_hot("attempt", attempt_classes))
-          .withColumn("time_onehot", one_hot("time_class", TIME_CLASSES)))
+    return O.shared(d.withColumn("log_time", log_scale("time")).withColumn("time_class", time_bucket("time")))
+
+
+def fit_step_classes(steps: DataFrame) -> DataFrame:
+    """One row: the highest problem and pass number and the range of the log solve time."""
+    return steps.agg(F.max("problem_number").alias("problem_number"), F.max("attempt").alias("attempt"),
+                     F.min("log_time").alias("log_time_min"), F.max("log_time").alias("log_time_max"))
+
+
+def padded_steps(steps: DataFrame, classes: DataFrame, max_len: int = 300) -> DataFrame:
+    """Padded per-learner model input of :func:`sequence_steps`.
+
+    Steps carry one-hot vectors of the item's number, the pass number and the
+    solve-time class, the fitted means and the min-max scaled log solve time.
+    Only the last ``max_len`` steps are kept, left-padded, with a mask.
+
+    ``classes`` (see :func:`fit_step_classes`) tells which problem and pass
+    numbers have a place of their own, and the time scale. Other numbers share
+    the last place, so a model reads scoring rows, however few, as it read its
+    training rows.
+    """
+    d = steps
+    most = classes.first()
+    places = {c: int(most[c] if most[c] is not None else -1) + 2 for c in ("problem_number", "attempt")}
+    d = E.min_max_scale(d, classes.select("log_time_min", "log_time_max"), ["log_time"])
+
+    def one_hot(place, n):
+        return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: (i == place).cast("int"))
+
+    def numbered(col):
+        known = F.col(col).between(0, places[col] - 2)
+        return one_hot(F.when(known, F.col(col)).otherwise(places[col] - 1), places[col])
+
+    d = (d.withColumn("problem_onehot", numbered("problem_number"))
+          .withColumn("attempt_onehot", numbered("attempt"))
+          .withColumn("time_onehot", F.array(*[(F.col("time_class") == F.lit(v)).cast("int") for v in TIME_CLASSES])))
     for c in ("item_mean", "tag_mean", "test_mean"):
         d = d.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
     cols = ["problem_onehot", "attempt_onehot", "time_onehot", "item_mean", "tag_mean", "test_mean",
             "log_time_scaled", "answer"]
     recent = Q.keep_recent(d, max_len)
     seqs = Q.to_sequences(recent, cols)
-    widths = {"problem_onehot": len(problem_classes), "attempt_onehot": len(attempt_classes),
+    widths = {"problem_onehot": places["problem_number"], "attempt_onehot": places["attempt"],
               "time_onehot": len(TIME_CLASSES)}
     out = seqs
     for c in cols:
@@ -167,9 +242,12 @@ def sequence_features(log: DataFrame, train: DataFrame, max_len: int = 300, augm
     return out.withColumn("channel", Q.previous_answer_channel())
 
 
-def sequence_features_table(spark: SparkSession, folder: str, max_len: int = 300) -> DataFrame:
+def sequence_features_table(spark: SparkSession, folder: str, max_len: int = 300, out_dir: str | None = None) -> DataFrame:
+    """Model input of the training log; its classes and time scale are stored for scoring."""
     log = answer_log(spark, folder)
-    return sequence_features(log, log, max_len)
+    steps = sequence_steps(log, log, max_len)
+    path = sinks.save_fitted(fit_step_classes(steps), run_dir(spark, "step_classes", out_dir))
+    return padded_steps(steps, sinks.load_fitted(spark, path), max_len)
 
 
 CONTENT_CATEGORICAL = ["content_id", "task_container_id", "tags", "type_of", "part"]

@@ -42,11 +42,11 @@ def read_features(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def write_predictions(preds: DataFrame, path: str) -> str:
     """CSV with header ``id,prediction``; ``preds`` carries ``id`` already.
 
-    The file set is small (one row per learner), so it is written as one
-    part file in ``id`` order.
+    Files hold ranges of ids, so that reading them by name gives all rows in
+    ``id`` order; a small table is one file.
     """
     (preds.select(F.col("id").cast("long"), F.col("prediction").cast("double"))
-          .repartition(1).sortWithinPartitions("id")
+          .repartitionByRange("id").sortWithinPartitions("id")
           .write.mode("errorifexists").option("header", True).csv(path))
     return path
 

@@ -4,10 +4,11 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from learnlog.plans import answer_features as AF
-from learnlog.sources.tables import answer_log
 from learnlog.plans import pipelines as PL
+from learnlog.sources.tables import answer_log, scoring_log
 from tests.conftest import data_root
 
 # wide column -> (job, column of that job)
@@ -92,6 +93,19 @@ def test_sequence_features_shapes(spark):
             assert [sum(v) for v in r[c]] == r["mask"]
 
 
+def test_one_scoring_learner_is_read_like_all_of_them(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    train, score = answer_log(spark, folder), scoring_log(spark, folder)
+    classes = PL.fit_step_classes(PL.sequence_steps(train, train, augment=False))
+    # Made-up rows of a pass and a problem number that training never saw.
+    learner = score.where("answer IS NOT NULL").agg(F.min("user_id")).first()[0]
+    score = score.withColumn("item_id", F.when(F.col("row_id") % 7 == 0, F.concat(F.substring("item_id", 1, 7), F.lit("999"))).otherwise(F.col("item_id")))
+    whole = PL.padded_steps(PL.sequence_steps(score, train, augment=False), classes, 30).where(F.col("user_id") == learner).first()
+    alone = PL.padded_steps(PL.sequence_steps(score.where(F.col("user_id") == learner), train, augment=False), classes, 30).first()
+    assert alone == whole
+    assert any(v[-1] for v in whole["problem_onehot"]) and [sum(v) for v in whole["problem_onehot"]] == whole["mask"]
+
+
 def test_wide_item_level_matches_job(spark, wide):
     levels = {r["item_id"]: r["level"] for r in AF.item_level_table(spark, os.path.join(data_root(), "sf0.001")).collect()}
     assert levels
