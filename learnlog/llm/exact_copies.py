@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.llm.tables import stored
+from learnlog.llm.tables import free_name, stored
 
 CAPACITY = 50_000
 MAX_DEPTH = 20
@@ -101,9 +101,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept.
 
-    Repeated rows of one id become one row. Rows without an id cannot be told
-    apart and stay.
+    Repeated rows of one id become one row; different texts under one id each
+    keep a row. Rows without an id cannot be told apart and stay.
     """
-    keep = exact_copies(docs, id_col, text_col).where("doc = keep_id").select("doc")
-    once = docs.join(keep, docs[id_col] == keep["doc"], "left_semi").dropDuplicates([id_col])
+    address = F.struct(F.xxhash64(without_space(text_col)), F.octet_length(without_space(text_col)))
+    mark = free_name(docs, "address")
+    index, rows = build_index(docs, id_col, text_col)
+    keep = rows.join(index, ADDRESS).where("doc = keep_id").select("doc", F.struct("key", "n_bytes").alias("address")).distinct()
+    marked = docs.withColumn(mark, address)
+    once = marked.join(keep, (marked[id_col] == keep["doc"]) & (marked[mark] == keep["address"]), "left_semi").dropDuplicates([id_col, mark]).drop(mark)
     return once.unionByName(docs.where(docs[id_col].isNull()))

@@ -33,9 +33,11 @@ from learnlog.llm.tables import stored
 from learnlog.llm.url_filter import host_and_path
 from learnlog.llm.words import text_chunks
 
+# A tag ends at the next "<" even if it was never closed, so that no place of a page is read over and over.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|title|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^<>]*/>|.*?(?:</svg\s*>|\Z))"""
+    r"""|<(?P<raw>script|style|noscript|template|textarea|title|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<more>(?:"[^"]*"|'[^']*'|[^'"<>]++)*+)>|<[!?][^<>]*>|(?P<text>[^<]+|<)""", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements that start and end a block of text; all others are part of one.
@@ -60,6 +62,8 @@ STATES = frozenset("has no with without open closed enabled disabled".split())
 FIXED_PAGES = 3
 # Places on a smaller share of a host's pages have a class or id of their own and are no part of the wrapper.
 COMMON = 0.1
+# Elements inside more others than this count as part of the innermost of these.
+DEEPEST = 100
 # Places a task combines before it passes them on.
 MOST_PLACES = 200_000
 
@@ -122,7 +126,8 @@ def text_blocks(html: str) -> Iterator[Block]:
                 elif name != "hr":
                     if path and (path[-1].name == "p" or path[-1].name in ENDED.get(name, ())):
                         path.pop()
-                    path.append(Element(name, marks))
+                    if len(path) < DEEPEST:
+                        path.append(Element(name, marks))
             elif token["end"] and any(e.name == name for e in path):
                 yield from flush()
                 del path[max(i for i, e in enumerate(path) if e.name == name):]
@@ -267,10 +272,10 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Pages without a URL share the wrapper of the empty host.
     """
-    wrappers = stored(fixed_texts(pages, url_col, html_col), "wrappers").withColumnsRenamed({"host": "_host", "fixed": "_fixed"})
-    host, _ = host_and_path(pages[url_col])
-    rows = pages.join(wrappers, host == F.col("_host"), "left").select(
-        pages[id_col].cast("long"), pages[url_col].cast("string"), pages[html_col].cast("string"), "_fixed")
+    wrappers = stored(fixed_texts(pages, url_col, html_col), "wrappers")
+    host, _ = host_and_path(F.col(url_col))
+    rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"), host.alias("host"))
+    rows = rows.join(wrappers, "host", "left").select("page", "url", "html", "fixed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -280,4 +285,4 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                          for html, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page", "url", "text"])
 
-    return rows.mapInArrow(extract, "page long, url string, text string")
+    return rows.mapInArrow(extract, f"page {rows.schema['page'].dataType.simpleString()}, url string, text string")

@@ -143,8 +143,8 @@ class PieceTransducer:
         path, j = [], len(word)
         while j:
             j, ids = back[j]
-            path[:0] = ids
-        return path
+            path += reversed(ids)
+        return path[::-1]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each text has."""
@@ -268,4 +268,5 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
                 pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids), mask=part.column(1).is_null())
                 yield pa.RecordBatch.from_arrays([part.column(0), pieces, pa.array(exact, pa.bool_())], names=["doc", "pieces", "exact"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, "doc long, pieces array<int>, exact boolean")
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, pieces array<int>, exact boolean")

@@ -55,9 +55,8 @@ def gram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def gram_counts(docs: DataFrame, good: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """N-grams per bucket in all texts and in the ``good`` ones: two arrays of fixed size."""
     # At most MOST_LABELS ids.
-    marked = docs.join(F.broadcast(good.select(F.col("doc").alias("_doc"), F.lit(True).alias("_good"))),
-                       docs[id_col] == F.col("_doc"), "left").select(docs[text_col].cast("string").alias("text"),
-                                                                    F.coalesce("_good", F.lit(False)).alias("good"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    marked = texts.join(F.broadcast(good.select("doc", F.lit(True).alias("good"))), "doc", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, BUCKETS), np.int64)

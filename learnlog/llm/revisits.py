@@ -19,7 +19,7 @@ RESPONSE, REVISIT = "response", "revisit"
 # Headers of a not-modified answer that replace those of the stored response.
 UPDATES = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "set-cookie", "vary", "via", "warning")
 # Query parameters that name a campaign, not a page.
-TRACKING = r"(?i)\A(utm_[^=]*|fbclid|gclid|ref)(=.*)?\z"
+TRACKING = r"(?i)\A(utm_[^=]*|fbclid|gclid)(=.*)?\z"
 # One URL's captures within such a span of seconds are sorted in one task.
 SPAN = 3600
 
@@ -53,7 +53,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     validators differ or it has none), or ``orphan`` (no earlier response, no
     URL or no date); only resolved ones refer to a response, others keep their
     own headers. Captures at the same time are ordered by id. Records of
-    another or no kind are ``ignored``.
+    another or no kind are ``ignored``. Repeated rows give a row each; records
+    that differ under one id share the latest response found for any of them.
     """
     rows = stored(records.select("record_id", canonical_url(F.col("url")).alias("canonical"), F.col("captured").cast("timestamp_ntz"), "kind",
                                  lower_names(F.col("headers")).alias("headers")), "captures")
@@ -67,8 +68,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     within = Window.partitionBy("canonical", "span").orderBy("captured", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     matched = (known.withColumn("near", F.last("full", ignorenulls=True).over(within)).where("full is null")
                .join(spans, ["canonical", "span"], "left")
-               .select("record_id", F.coalesce("near", "before")["record_id"].alias("source")).where("source is not null"))
-    full = rows.where(F.col("kind") == RESPONSE).select(F.col("record_id").alias("source"), F.col("headers").alias("stored"))
+               .select("record_id", F.coalesce("near", "before").alias("latest")).where("latest is not null")
+               .groupBy("record_id").agg(F.max("latest")["record_id"].alias("source")))
+    full = rows.where(F.col("kind") == RESPONSE).groupBy(F.col("record_id").alias("source")).agg(F.max_by("headers", "captured").alias("stored"))
     found = rows.join(stored(matched.join(full, "source"), "matched-revisits"), "record_id", "left")
     tag = lambda h: F.regexp_replace(F.get(F.array(h["etag"]), F.lit(0)), r"\A[Ww]/", "")
     same = F.when(tag(F.col("headers")).isNotNull(), tag(F.col("headers")) == tag(F.col("stored"))).otherwise(

@@ -2,7 +2,7 @@
 
 Rules such as ``example.com/en/`` judge a URL outright and also serve as labels.
 For all other URLs, paths become templates: runs of digits and segments that are
-rare among their siblings turn into wildcards, so ``/en/2041/why`` and
+rare among their siblings turn into wildcards unless a rule names them, so ``/en/2041/why`` and
 ``/en/977/how`` are both ``/en/*/*``. Sibling branches whose labelled shares of
 blocked pages do not differ significantly from what their parent holds are
 merged, and a template is blocked when its smoothed share of blocked pages is
@@ -14,7 +14,8 @@ shuffle, so a host with a large part of all pages is a few rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -63,15 +64,24 @@ def path_template(path: Column, levels: int = LEVELS) -> Column:
     return F.when(F.size(parts) > levels, F.concat(F.slice(parts, 1, levels), F.array(F.lit("**")))).otherwise(parts)
 
 
-def template_verdicts(templates: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """``(host, parts, template, purity)`` from rows ``(host, parts, pages, labelled, blocked)``."""
+def rule_parts(rules: Mapping[str, str]) -> list[str]:
+    """All path segments that rules name, with digits as wildcards."""
+    return sorted({re.sub("[0-9]+", "*", part) for rule in rules for part in rule.split("/")[1:] if part})
+
+
+def template_verdicts(templates: DataFrame, levels: int = LEVELS, names: Sequence[str] = ()) -> DataFrame:
+    """``(host, parts, template, purity)`` from rows ``(host, parts, pages, labelled, blocked)``.
+
+    Segments in ``names`` never become part of a wildcard, so what is said of
+    them says nothing about their rare siblings.
+    """
     tree = templates.withColumn("template", F.lit(""))
     for level in range(levels):
         part = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
         here = tree.select("*", part.alias("part"))
         siblings = here.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
         named = (here.groupBy("host", "template", "part").agg(F.sum("pages").alias("part_pages"))
-                 .join(siblings, ["host", "template"]).where(F.col("part_pages") >= COMMON * F.col("all_pages"))
+                 .join(siblings, ["host", "template"]).where((F.col("part_pages") >= COMMON * F.col("all_pages")) | F.col("part").isin(*names))
                  .select("host", "template", "part", F.lit(True).alias("named")))
         name = F.when(F.col("part") == "", "").when(F.col("named"), F.concat(F.lit("/"), "part")).otherwise("/*")
         tree = stored(here.join(named, ["host", "template", "part"], "left")
@@ -107,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
     rows = rows.withColumn("said", said)
     counts = rows.groupBy("host", "parts").agg(F.count(F.lit(1)).alias("pages"), F.count("said").alias("labelled"),
                                                F.count_if(F.col("said") == BLOCK).alias("blocked"))
-    judged = stored(template_verdicts(stored(counts, "path-templates"), levels), "template-verdicts")
+    judged = stored(template_verdicts(stored(counts, "path-templates"), levels, rule_parts(rules)), "template-verdicts")
     learned = F.when(F.col("purity") >= PURITY, BLOCK).otherwise(ALLOW)
     return rows.join(judged, ["host", "parts"]).select("page", "host", "path", "rule", F.coalesce("said", learned).alias("verdict"),
                                                        "template", "purity")

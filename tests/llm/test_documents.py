@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -90,6 +91,15 @@ def test_pieces_round_trip_on_cheapest_paths(spark):
     assert all(r.exact for r in got[:-1]) and got[-1].pieces is None and got[-1].exact is None
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
+def test_long_text_without_spaces_takes_little_time():
+    with open(MODEL, "rb") as file:
+        machine = PieceTransducer(file.read())
+    text, start = "".join(random.Random(6).choices("日本語中文字x", k=1_000_000)), time.monotonic()
+    ids, _ = machine.encode([text])
+    assert time.monotonic() - start < 20 and machine.decode(ids).decode() == text
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     # Made-up words from the syllables of each language.

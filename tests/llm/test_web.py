@@ -1,8 +1,9 @@
 """Operators on web pages and archive records, on small rows made up here."""
 
+import time
 from datetime import datetime, timedelta
 
-from learnlog.llm.page_text import page_texts
+from learnlog.llm.page_text import main_text, page_texts, text_blocks
 from learnlog.llm.revisits import resolve_revisits
 from learnlog.llm.url_filter import judge_urls
 
@@ -115,3 +116,37 @@ def test_revisits_take_the_latest_earlier_response(spark):
         1: ("full", 1), 2: ("resolved", 1), 3: ("full", 3), 4: ("changed", None), 5: ("resolved", 3), 6: ("orphan", None),
         7: ("orphan", None), 8: ("ignored", None)}
     assert got[2].headers == {"etag": "W/v1", "type": "html", "date": "5"}
+    # Repeated rows give a row each.
+    again = [r.refers_to for r in resolve_revisits(spark.createDataFrame([rows[0]] * 2 + [rows[1]] * 3, schema)).collect()]
+    assert again == [1] * 5
+    assert resolve_revisits(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_parameters_that_select_content_stay(spark):
+    rows = [(1, "http://a.org/x?ref=main", datetime(2024, 1, 1), "response", {"ETag": "m"}), (2, "http://a.org/x?ref=dev", datetime(2024, 1, 2), "response", {"ETag": "d"}),
+            (3, "http://a.org/x?ref=main&utm_medium=mail", datetime(2024, 1, 3), "revisit", {"ETag": "m"})]
+    schema = "record_id long, url string, captured timestamp_ntz, kind string, headers map<string,string>"
+    assert {r.record_id: r.refers_to for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()} == {1: 1, 2: 2, 3: 1}
+
+
+def test_blocked_section_says_nothing_about_others(spark):
+    rows = [(i, f"http://s.net/es/{i}", None, None) for i in range(3)] + [(i, f"http://s.net/{chr(97 + i % 8)}{chr(97 + i // 8)}/x", None, None) for i in range(3, 67)]
+    got = {r.page: r.verdict for r in judge_urls(spark.createDataFrame(rows, PAGES), {"net/es/": "block"}).collect()}
+    assert got == {i: "block" if i < 3 else "allow" for i in range(67)}
+
+
+def test_elements_that_hold_no_text(spark):
+    pages = {"<article><h1>Title</h1><svg/><p>The whole story</p></article>": "Title\nThe whole story",
+             "<article><h1>Title</h1><svg-icon></svg-icon><p>The story</p></article>": "Title\nThe story",
+             "<article>a<svg class='x' /> b <svg><text>no</text></svg>c<titles>d</titles></article>": "a b cd",
+             "<article><p>1 < 2 <b>and</b> 3 <4</p></article>": "1 < 2 and 3 <4"}
+    rows = [(str(i), f"http://{i}.org/", html, "x", {"a": 1}) for i, html in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id string, url string, html string, _host string, host map<string,int>")
+    assert {r.page: r.text for r in page_texts(frame).collect()} == {str(i): text for i, text in enumerate(pages.values())}
+
+
+def test_long_broken_pages_take_little_time():
+    for html in ("<p" * 500_000, "<div>x" * 160_000, "<a '" * 250_000, "<!" * 500_000, "<b>x</i>" * 120_000):
+        start = time.monotonic()
+        main_text(list(text_blocks(html)), {})
+        assert time.monotonic() - start < 10, html[:10]
