@@ -22,22 +22,24 @@ from learnlog.llm.tables import stored, table
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rows whose document the quality draw keeps; rows without an id stay."""
     drawn = quality.quality_draw(docs, table(spark, folder, "labels"))
-    rejected = drawn.where(~F.col("kept")).select(F.col("doc").alias("_doc"))
-    return docs.join(rejected, docs["doc_id"] == F.col("_doc"), "left_anti")
+    rejected = drawn.where(~F.col("kept")).select("doc")
+    return docs.join(rejected, docs["doc_id"] == rejected["doc"], "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One row of each group of texts that are equal but for white space; rows without an id stay."""
     return exact_copies.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rows that stand for their class of similar texts; rows without an id stay."""
     found = shingle_join.near_copies(docs)
-    others = found.where("doc <> component").select(F.col("doc").alias("_doc"))
-    return docs.join(others, docs["doc_id"] == F.col("_doc"), "left_anti")
+    others = found.where("doc <> component").select("doc")
+    return docs.join(others, docs["doc_id"] == others["doc"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Rows as often as their source's share of the mix asks for, at most twice."""
     return mixing.mixed(docs)
 
 
