@@ -356,21 +356,21 @@ def whole(df: DataFrame, part: Sequence[str], specs: Sequence[tuple[str, str, Co
 
 
 def lag_by_index(df: DataFrame, part: Sequence[str], idx: str, col: str,
-                 lags: Sequence[int], prefix: str) -> DataFrame:
+                 lags: Sequence[int], prefix: str, rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``{prefix}{k}`` = ``col`` of the row ``k`` places earlier in the group.
 
-    A self-join on (group, position): every key is unique, so no group is
-    gathered in one place however large it is. Used for far lags where the
-    block-edge method of :func:`neighbors` would carry too many rows.
+    ``idx`` numbers each group's rows from 1 without gaps. Rows are placed by
+    (group, stretch of ``rows`` numbers), and each stretch also receives the last
+    rows of the one before it, so a plain window finds far rows and no group is
+    gathered in one task. Used for lags that the block edges of
+    :func:`neighbors` would carry too many rows for.
     """
-    part = list(part)
-    shifted = (df.select(*part, F.col(idx).alias("_src"), F.col(col).alias("_v"))
-                 .withColumn("_k", F.explode(F.array(*[F.lit(int(k)) for k in lags])))
-                 .withColumn(idx, F.col("_src") + F.col("_k"))
-                 .groupBy(*part, idx).pivot("_k", [int(k) for k in lags]).agg(F.first("_v")))
-    for k in lags:
-        shifted = shifted.withColumnRenamed(str(int(k)), f"{prefix}{int(k)}")
-    return df.join(shifted, [*part, idx], "left")
+    rows = max(rows, max(lags))
+    own, last = F.floor((F.col(idx) - 1) / rows), F.pmod(F.col(idx) - 1, F.lit(rows)) >= rows - max(lags)
+    placed = df.withColumn("_st", F.explode(F.when(last, F.array(own, own + 1)).otherwise(F.array(own))))
+    w = Window.partitionBy(*part, "_st").orderBy(idx)
+    found = placed.select("*", *[F.lag(col, int(k)).over(w).alias(f"{prefix}{int(k)}") for k in lags])
+    return found.where(F.col("_st") == own).drop("_st")
 
 
 def global_running_sum(df: DataFrame, order: Sequence[str | Column], bucket: Column, value: str,

@@ -19,6 +19,25 @@ NUMERIC = ("user_id", "answer", "tag")
 TEXT = ("item_id", "test_id")
 
 
+def quartiles(log: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """``column, p25, p50, p75``: exact, interpolated linearly between ranks.
+
+    Rows are counted per value, and the values' running totals tell which ones
+    hold the ranks next to each quartile. Totals are taken per range of values,
+    so no task sees all values of a column.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in numeric])
+    values = O.shared(log.select(F.explode(pairs).alias("p")).where(F.col("p.value").isNotNull()).groupBy("p.column", "p.value").agg(F.count(F.lit(1)).alias("n")))
+    upto = O.global_running_sum(values, ["value"], O.value_buckets(values, "value"), "n", "upto", partition=["column"])
+    upto = upto.join(F.broadcast(values.groupBy("column").agg(F.sum("n").alias("total"))), "column")
+    spots = {f"p{round(100 * p)}": (F.col("total") - 1) * p for p in (0.25, 0.5, 0.75)}
+    at = lambda rank: F.min(F.when(F.col("upto") > rank, F.col("value")))
+    ranks = upto.groupBy("column").agg(F.first("total").alias("total"), *[at(F.floor(s)).alias(f"{p}_low") for p, s in spots.items()],
+                                       *[at(F.ceil(s)).alias(f"{p}_high") for p, s in spots.items()])
+    between = lambda p, s: F.col(f"{p}_low") + (s - F.floor(s)) * (F.col(f"{p}_high") - F.col(f"{p}_low"))
+    return ranks.select("column", *[between(p, s).alias(p) for p, s in spots.items()])
+
+
 def describe(log: DataFrame, numeric: Sequence[str] = NUMERIC, text: Sequence[str] = TEXT) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of numbers;
     count, distinct, most frequent value and its count for text."""
@@ -27,9 +46,10 @@ def describe(log: DataFrame, numeric: Sequence[str] = NUMERIC, text: Sequence[st
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, F.lit(0.25)).alias(f"{c}__p25"), F.percentile(x, F.lit(0.5)).alias(f"{c}__p50"),
-                 F.percentile(x, F.lit(0.75)).alias(f"{c}__p75"), F.max(x).alias(f"{c}__max")]
-    nums = log.agg(*aggs)
+                 F.max(x).alias(f"{c}__max")]
+    # At most one row per column.
+    quarters = {r["column"]: r for r in quartiles(log, numeric).collect()}
+    nums = log.agg(*aggs).select("*", *[F.lit(quarters[c][q] if c in quarters else None).cast("double").alias(f"{c}__{q}") for c in numeric for q in ("p25", "p50", "p75")])
     rows = [nums.select(F.lit(c).alias("column"),
                         F.col(f"{c}__count").cast("long").alias("count"),
                         *[F.col(f"{c}__{s}").alias(s) for s in ("mean", "stddev", "min", "p25", "p50", "p75", "max")],

@@ -133,12 +133,12 @@ def kfold_users_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_kfold_table(spark: SparkSession, folder: str) -> DataFrame:
-    last = R.last_rows(answer_log(spark, folder).distinct()).select("user_id", F.col("answer").alias("stratum"))
+    last = R.last_rows(answer_log(spark, folder).select("row_id", "user_id", "answer", "ts").distinct()).select("user_id", F.col("answer").alias("stratum"))
     return V.stratified_kfold(last, "stratum", 5, V.SEED).select("user_id", "stratum", "fold")
 
 
 def split_by_row_budget_table(spark: SparkSession, folder: str) -> DataFrame:
-    log = answer_log(spark, folder).distinct()
+    log = answer_log(spark, folder).select("row_id", "user_id", "answer", "ts").distinct()
     users = R.per_user(log).select("user_id", "rows")
     split = V.split_by_row_budget(users, 0.7, V.SEED)
     train = log.join(split.where(F.col("split") == "train"), "user_id").select("row_id", "user_id", "split")
@@ -152,7 +152,7 @@ HOLDOUT_THRESHOLD = 0.610425595902904
 
 
 def stratified_holdout_table(spark: SparkSession, folder: str) -> DataFrame:
-    log = answer_log(spark, folder).distinct()
+    log = answer_log(spark, folder).select("row_id", "user_id", "answer", "ts").distinct()
     users = R.per_user(log).withColumn("stratum", F.col("accuracy") > HOLDOUT_THRESHOLD)
     held = V.stratified_holdout(users.select("user_id", "stratum"), "stratum", 0.3, V.SEED)
     last = R.last_rows(log).select("row_id", F.lit(True).alias("_last"))

@@ -155,8 +155,7 @@ def timing_features(log: DataFrame, train: DataFrame) -> DataFrame:
                                                           F.col("mean_time").alias("user_mean_time"))
     by_item = solve.where(F.col("kind") == "item").select(F.col("key").alias("item_id"),
                                                           F.col("mean_time").alias("item_mean_time"))
-    d = (d.join(mean_pass, ["test_id", "attempt"], "left").join(by_user, "user_id", "left")
-          .join(by_item, "item_id", "left"))
+    d = O.per_learner(d, by_user).join(mean_pass, ["test_id", "attempt"], "left").join(by_item, "item_id", "left")
     return d.select("row_id", "user_id", "test_id", "n", "attempt", "pos", "since_start", "pass_gap", "duration",
                     F.col("time").alias("solve_time"), "mean_pass_duration", "user_mean_time", "item_mean_time")
 

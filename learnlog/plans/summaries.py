@@ -17,8 +17,13 @@ from learnlog.sources import sinks
 from learnlog.sources.tables import answer_log, read_table
 
 
-def _once(spark, folder, name="answer_log"):
-    return read_table(spark, folder, name).distinct()
+KEYS = ("user_id", "item_id", "test_id", "tag")
+
+
+def _once(spark, folder, *columns, name="answer_log"):
+    """Each row once, with ``columns`` only: copies share their row_id, so the others need not be read."""
+    log = read_table(spark, folder, name)
+    return (log.select("row_id", *columns) if columns else log).distinct()
 
 
 def test_sizes_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +32,7 @@ def test_sizes_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_target_stats_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fit mean/sum/count per item, test, tag and learner and store the table for scoring."""
-    fitted = S.target_stats(_once(spark, folder))
+    fitted = S.target_stats(_once(spark, folder, *KEYS, "answer"))
     path = sinks.save_fitted(fitted, run_dir(spark, "target_stats", out_dir))
     return sinks.load_fitted(spark, path)
 
@@ -53,24 +58,24 @@ def last_rows_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_answer_stratum_table(spark: SparkSession, folder: str) -> DataFrame:
-    return R.last_rows(_once(spark, folder)).select("user_id", F.col("answer").alias("last_answer"))
+    return R.last_rows(_once(spark, folder, "user_id", "answer", "ts")).select("user_id", F.col("answer").alias("last_answer"))
 
 
 def describe_table(spark: SparkSession, folder: str) -> DataFrame:
-    return P.describe(_once(spark, folder))
+    return P.describe(_once(spark, folder, *KEYS, "answer"))
 
 
 def overview_table(spark: SparkSession, folder: str) -> DataFrame:
-    return P.overview(_once(spark, folder), "train").unionByName(
-        P.overview(_once(spark, folder, "scoring_log"), "score"))
+    return P.overview(_once(spark, folder, *KEYS, "answer"), "train").unionByName(
+        P.overview(_once(spark, folder, *KEYS, "answer", name="scoring_log"), "score"))
 
 
 def id_audit_table(spark: SparkSession, folder: str) -> DataFrame:
-    return P.id_audit(_once(spark, folder))
+    return P.id_audit(_once(spark, folder, "item_id", "test_id"))
 
 
 def group_profile_table(spark: SparkSession, folder: str) -> DataFrame:
-    return P.group_profile(_once(spark, folder))
+    return P.group_profile(_once(spark, folder, *KEYS, "answer"))
 
 
 def categories_per_user_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,11 +89,11 @@ def signature_counts_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram_table(spark: SparkSession, folder: str) -> DataFrame:
-    return P.histogram(R.per_user(_once(spark, folder)), "accuracy", 20)
+    return P.histogram(R.per_user(_once(spark, folder, "user_id", "answer")), "accuracy", 20)
 
 
 def volume_accuracy_trend_table(spark: SparkSession, folder: str) -> DataFrame:
-    log = _once(spark, folder)
+    log = _once(spark, folder, "user_id", "tag", "answer")
     users = R.per_user(log)
     tags = log.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("rows"),
                                                                   F.avg("answer").alias("accuracy"))
@@ -97,7 +102,7 @@ def volume_accuracy_trend_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_cohorts_table(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy density (20 bins on [0, 1]) for learners at or above the mean row count, and below."""
-    users = R.per_user(_once(spark, folder))
+    users = R.per_user(_once(spark, folder, "user_id", "answer"))
     mean_rows = users.agg(F.avg("rows").alias("_mean_rows"))
     tagged = O.with_scalars(users, mean_rows).withColumn(
         "cohort", F.when(F.col("rows") >= F.col("_mean_rows"), "high").otherwise("low"))
@@ -129,8 +134,8 @@ def accuracy_by_elapsed_table(spark: SparkSession, folder: str, min_rows: int =
 
 
 def target_coverage_table(spark: SparkSession, folder: str) -> DataFrame:
-    train = _once(spark, folder)
-    targets = _once(spark, folder, "scoring_log").where(F.col("answer") == -1)
+    train = _once(spark, folder, *KEYS, "answer")
+    targets = _once(spark, folder, *KEYS, "answer", name="scoring_log").where(F.col("answer") == -1)
 
     def acc_on(col):
         keys = targets.where(F.col(col).isNotNull()).select(col).distinct()
@@ -145,8 +150,8 @@ def target_coverage_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_matching_targets_table(spark: SparkSession, folder: str) -> DataFrame:
-    train = _once(spark, folder)
-    tests = _once(spark, folder, "scoring_log").where(F.col("answer") == -1).select("test_id").distinct() \
+    train = _once(spark, folder, "user_id", "test_id", "ts")
+    tests = _once(spark, folder, "test_id", "answer", name="scoring_log").where(F.col("answer") == -1).select("test_id").distinct() \
         .withColumn("_target", F.lit(True))
     parts = []
     for edge, last in (("last", True), ("first", False)):
@@ -157,16 +162,16 @@ def users_matching_targets_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accuracy_by_volume_table(spark: SparkSession, folder: str) -> DataFrame:
-    users = R.per_user(_once(spark, folder))
+    users = R.per_user(_once(spark, folder, "user_id", "answer"))
     return users.groupBy("rows").agg(F.count(F.lit(1)).alias("users"), F.avg("accuracy").alias("mean_accuracy"))
 
 
 def top_users_table(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_users(R.per_user(_once(spark, folder)), 9)
+    return R.top_users(R.per_user(_once(spark, folder, "user_id", "answer")), 9)
 
 
 def median_users_table(spark: SparkSession, folder: str) -> DataFrame:
-    users = R.per_user(_once(spark, folder)).cache()
+    users = R.per_user(_once(spark, folder, "user_id", "answer")).cache()
     return R.median_users(users, "rows").unionByName(R.median_users(users, "accuracy"))
 
 

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     # Post-shuffle partitions of about 128 MB; scan splits of 256 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # A log placed by learner and time block stays there when joined by further keys, such as the test.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Streaming de-duplication state grows with distinct row_ids: keep it in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

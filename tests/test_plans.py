@@ -2,11 +2,15 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from learnlog.operators import history as H
+from learnlog.operators import ordered as O
+from learnlog.session import DEFAULT_CONF
 from learnlog.sources.tables import answer_log
 from tests.conftest import data_root
+from tests.jobs import job
 
 
 def _plan(df) -> str:
@@ -25,3 +29,31 @@ def test_history_has_no_python_udf(spark):
     folder = os.path.join(data_root(), "sf0.001")
     plan = _plan(H.attempt_tally(H.attempts(H.user_history(H.prepare(answer_log(spark, folder))))))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Settings of a log whose per-block tables are too large to broadcast."""
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+              "spark.sql.requireAllClusterKeysForCoPartition": DEFAULT_CONF["spark.sql.requireAllClusterKeysForCoPartition"]}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+@pytest.mark.parametrize("step", [H.user_history, H.user_test_history, lambda d: O.trailing(d, ["user_id"], ["answer"], 5, "w"),
+                                  lambda d: O.per_learner(d, d.groupBy("user_id").count())])
+def test_log_stays_in_its_blocks(spark, no_broadcasts, step):
+    plan = _plan(step(H.prepare(answer_log(spark, os.path.join(data_root(), "sf0.001")))))
+    # The log is the left side of the join with its per-block table, either persisted or checkpointed.
+    left = plan[plan.index("SortMergeJoin"):]
+    left = left[:min(left.index(scan) for scan in ("InMemoryTableScan", "ExistingRDD") if scan in left)]
+    assert "Exchange" not in left
+
+
+def test_summaries_read_only_their_columns(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    assert "ReadSchema: struct<row_id:bigint,user_id:bigint,answer:int>" in _plan(job("accuracy_by_volume")(spark, folder))
