@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from learnlog.operators import history as H
 from learnlog.operators.ensemble import confidence_histogram
-from learnlog.operators.ordered import epoch_seconds
+from learnlog.operators.ordered import epoch_seconds, lag_by_index
 from learnlog.sources.sinks import read_run_predictions
 from learnlog.sources.tables import answer_log
 from tests.conftest import data_root
@@ -87,6 +87,12 @@ def test_dense_learner_does_not_gather_the_log(spark, folder):
     assert "SortMergeJoin" not in plan
 
 
+def test_far_lags_run_on_over_stretches(spark):
+    rows = spark.range(60).select((F.col("id") % 2).alias("user"), (F.floor(F.col("id") / 2) + 1).alias("i"), F.col("id").alias("value"))
+    got = lag_by_index(rows, ["user"], "i", "value", [3, 7], "back", rows=9).collect()
+    assert len(got) == 60 and all(r.back3 == (r.value - 6 if r.i > 3 else None) and r.back7 == (r.value - 14 if r.i > 7 else None) for r in got)
+
+
 def test_run_and_fold_come_from_the_path(spark, scratch):
     # Made-up prediction files.
     texts = {"output/cnn_2_07/cnn_2_07-output_11.csv": "id,prediction\n0,1e-3\n1,nan\n", "output/cnn_2_07/cnn_2_07-output.csv": "id,prediction\n0,0.5\n"}
