@@ -5,17 +5,16 @@ Inputs are read with declared schemas. Redelivered copies share a
 fail a check are not dropped silently: they are written with a reason to a
 quarantine table next to the clean one.
 
-The merge of answer-log deliveries keeps a versioned table: every merge
-writes a complete new version into its own folder and only then records a
-commit file naming the delivery and that folder. Readers use the newest
-committed version, so a merge that stops part way leaves the table as it
-was; running it again writes a fresh folder, and repeating a committed
-delivery is a no-op.
+The merge of answer-log deliveries keeps a versioned table, cut into buckets
+of consecutive row_ids. A merge writes the buckets that its delivery touches
+anew, into a fresh folder, and only then records the delivery with those
+buckets in a journal. Readers use the newest recorded version of each bucket,
+so a merge that stops part way leaves the table as it was; running it again
+writes a fresh folder, and repeating a recorded delivery is a no-op.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.scalars import ITEM_ID_PATTERN, TEST_ID_PATTERN, ids_agree
 from learnlog.operators.content import build_catalog
-from learnlog.sources import schemas
+from learnlog.sources import journal, schemas
 from learnlog.sources.tables import read_table
 
 ANSWER_COLUMNS = ["row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag"]
@@ -106,49 +105,60 @@ def ingest_content_log(spark: SparkSession, folder: str, out_dir: str) -> DataFr
     return spark.read.parquet(clean_path)
 
 
+# Consecutive row_ids per bucket: some 150 MB of answers. The buckets, not their size, grow with the table.
+BUCKET_ROWS = 10_000_000
+
+
 class VersionedTable:
-    """A table keyed by ``row_id`` that deliveries are merged into.
+    """A table keyed by the integer column ``key`` that deliveries are merged into.
 
-    Layout under ``root``: ``versions/<uuid>/`` holds complete table
-    versions; ``commits/<seq>-<delivery>.json`` records, in order, each
-    committed delivery and the version it produced.
+    Layout under ``root``: ``versions/<uuid>/bucket=<n>/`` holds the buckets
+    that one merge wrote; ``commits`` is the journal, with an entry for each
+    bucket of each committed delivery. New rows mostly have new ids, so a small
+    delivery rewrites the last few buckets and leaves the rest in place. One
+    merge may run at a time. Rows without a key count as copies of each other.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema=schemas.ANSWER_LOG, key: str = "row_id"):
+    ENTRY = "seq long, delivery string, bucket long, folder string"
+
+    def __init__(self, spark: SparkSession, root: str, schema=schemas.ANSWER_LOG, key: str = "row_id",
+                 bucket_rows: int = BUCKET_ROWS):
         self.spark, self.root, self.schema, self.key = spark, root, schema, key
-        os.makedirs(os.path.join(root, "commits"), exist_ok=True)
-        os.makedirs(os.path.join(root, "versions"), exist_ok=True)
-
-    def commits(self) -> list[dict]:
-        folder = os.path.join(self.root, "commits")
-        out = []
-        for name in sorted(os.listdir(folder)):
-            if name.endswith(".json"):
-                with open(os.path.join(folder, name)) as fh:
-                    out.append(json.load(fh))
-        return out
+        self.bucket = F.coalesce(F.expr(f"`{key}` div {bucket_rows}"), F.lit(0))
 
-    def current(self) -> DataFrame:
-        done = self.commits()
-        if not done:
+    def commits(self) -> DataFrame:
+        """``seq, delivery, bucket, folder`` of all committed deliveries; an empty delivery has no bucket."""
+        return journal.entries(self.spark, os.path.join(self.root, "commits"), self.ENTRY)
+
+    def _read(self, commits: DataFrame, buckets: set[int] | None = None) -> DataFrame:
+        newest = commits.where("bucket is not null").groupBy("bucket").agg(F.max_by("folder", "seq").alias("folder"))
+        paths = [os.path.join(self.root, r.folder) for r in newest.collect() if buckets is None or r.bucket in buckets]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(done[-1]["version"])
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return self._read(self.commits())
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> bool:
-        """Insert new row_ids and replace known ones; False when already committed."""
-        done = self.commits()
-        if any(c["delivery"] == delivery_id for c in done):
+        """Insert new keys and replace known ones; False when already committed."""
+        commits = self.commits()
+        last, known = commits.agg(F.max("seq"), F.bool_or(F.col("delivery") == delivery_id)).first()
+        if known:
             return False
-        incoming = delivery.select(*self.schema.fieldNames()).dropDuplicates([self.key])
-        kept = self.current().join(incoming.select(self.key), self.key, "left_anti")
-        version = os.path.join(self.root, "versions", uuid.uuid4().hex)
-        kept.unionByName(incoming).write.mode("errorifexists").parquet(version)
-        record = {"seq": len(done), "delivery": delivery_id, "version": version}
-        tmp = os.path.join(self.root, "commits", f".{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w") as fh:
-            json.dump(record, fh)
-        # The rename is the commit: a version without a commit file is never read.
-        os.replace(tmp, os.path.join(self.root, "commits", f"{len(done):06d}-{delivery_id}.json"))
+        seq = 0 if last is None else last + 1
+        touched = {r[0] for r in delivery.select(self.bucket).distinct().collect()}
+        entries = [(seq, delivery_id, None, None)]
+        if touched:
+            incoming = delivery.select(*self.schema.fieldNames()).dropDuplicates([self.key])
+            replaced = incoming.select(F.col(self.key).alias("_key"))
+            kept = self._read(commits, touched).join(replaced, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
+            version = os.path.join("versions", uuid.uuid4().hex)
+            # Rebalancing gives each bucket few files, and a large one more than one task.
+            (kept.unionByName(incoming).withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+                 .write.mode("errorifexists").partitionBy("bucket").parquet(os.path.join(self.root, version)))
+            entries = [(seq, delivery_id, b, os.path.join(version, f"bucket={b}")) for b in sorted(touched)]
+        journal.append(self.spark, os.path.join(self.root, "commits"), entries, self.ENTRY)
         return True
 
 

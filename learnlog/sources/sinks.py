@@ -5,8 +5,6 @@ Paths are taken as given; nothing here deletes a path it did not create.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,7 +82,3 @@ def write_metrics(df: DataFrame, path: str) -> str:
 
 def read_metrics(spark: SparkSession, path: str, schema: T.StructType = METRICS) -> DataFrame:
     return spark.read.schema(schema).json(path)
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(path)

@@ -10,40 +10,43 @@ grows with the number of distinct row_ids and lives, partitioned by row_id,
 in the checkpoint (RocksDB when the session asks for it).
 
 After every micro-batch the full per-learner table is written as a new
-version next to the checkpoint, with a pointer file naming the newest
-complete version, so readers never see a half-written table. A restart
-with the same checkpoint resumes from the last committed batch.
+version next to the checkpoint and then entered in a journal, so readers
+never see a half-written table. A restart with the same checkpoint resumes
+from the last committed batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlog.sources import schemas
+from learnlog.sources import journal, schemas
 
-LATEST = "LATEST"
+ENTRY = "batch long, folder string"
 
 
 def _publisher(out_dir: str, rollup):
     """foreachBatch function: roll the batch's groups up to learners, write the
-    result as version ``batch_id`` and point to it."""
+    result as a version of its own and enter it in the journal."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = os.path.join(out_dir, "versions", f"batch={batch_id:09d}")
-        rollup(batch).write.mode("overwrite").parquet(path)
-        tmp = os.path.join(out_dir, f".{LATEST}.{batch_id}.tmp")
-        with open(tmp, "w") as fh:
-            fh.write(path)
-        os.replace(tmp, os.path.join(out_dir, LATEST))
+        # A batch that is repeated after a stop gets a new folder: readers may be using the old one.
+        folder = os.path.join("versions", f"{batch_id:09d}-{uuid.uuid4().hex[:12]}")
+        rollup(batch).write.mode("errorifexists").parquet(os.path.join(out_dir, folder))
+        journal.append(batch.sparkSession, os.path.join(out_dir, "published"), [(batch_id, folder)], ENTRY)
     return publish
 
 
 def latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest published version of a progress table."""
-    with open(os.path.join(out_dir, LATEST)) as fh:
-        return spark.read.parquet(fh.read().strip())
+    published = journal.entries(spark, os.path.join(out_dir, "published"), ENTRY)
+    folder = published.agg(F.max_by("folder", "batch")).first()[0]
+    if folder is None:
+        raise FileNotFoundError(f"no progress table was published below {out_dir}")
+    return spark.read.parquet(os.path.join(out_dir, folder))
 
 
 def run(spark: SparkSession, groups: DataFrame, rollup, out_dir: str) -> DataFrame:
@@ -52,7 +55,6 @@ def run(spark: SparkSession, groups: DataFrame, rollup, out_dir: str) -> DataFra
     ``groups`` is the streaming aggregation (complete mode: every batch sees
     all groups); ``rollup`` turns it into the per-learner table.
     """
-    os.makedirs(out_dir, exist_ok=True)
     q = (groups.writeStream.outputMode("complete")
                .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
                .foreachBatch(_publisher(out_dir, rollup))
@@ -67,9 +69,10 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    name = os.path.basename(path.rstrip("/"))
+    if [unquote(os.path.basename(f)) for f in spark.read.schema(schema).parquet(path).inputFiles()] == [name]:
+        reader = reader.option("pathGlobFilter", name)
+        path = os.path.dirname(path.rstrip("/"))
     return reader.parquet(path)
 
 

@@ -51,6 +51,26 @@ def test_upsert_replaces_known_rows(spark, scratch):
     assert sorted((r["row_id"], r["answer"]) for r in table.current().collect()) == [(1, 1), (2, 1)]
 
 
+def test_small_delivery_rewrites_only_its_buckets(spark, scratch):
+    # Answers made up for the test, some without a row_id.
+    def rows(ids, answer):
+        return spark.createDataFrame([(i, 1, "A010001001", "A010000001", answer, None, 5) for i in ids], ingest.schemas.ANSWER_LOG)
+
+    table = ingest.VersionedTable(spark, os.path.join(scratch, "t"), bucket_rows=100)
+    assert table.current().isEmpty()
+    assert table.merge(rows([*range(350), None, None], 0), "a")
+    before = set(table.current().inputFiles())
+    assert table.merge(rows([120, 120, 401, None], 1), "b")
+    assert table.merge(rows([], 1), "nothing")
+    assert not table.merge(rows([7], 1), "nothing")
+    after = set(table.current().inputFiles())
+    bucket = lambda files: {f.split("bucket=")[1].split("/")[0] for f in files}
+    assert bucket(before & after) == {"2", "3"} and bucket(after - before) == {"0", "1", "4"}
+    got = {r.row_id: r.answer for r in table.current().collect()}
+    assert table.current().count() == len(got)
+    assert got == dict.fromkeys(range(350), 0) | {120: 1, 401: 1, None: 1}
+
+
 def test_stream_counts_copies_once_across_batches_and_restarts(spark, folder, scratch):
     src = os.path.join(scratch, "src")
     log = answer_log(spark, folder)
