@@ -9,6 +9,9 @@ runs in three steps, none of which lists all pairs of a group:
    rarest entries; each entry ties its texts to one of them, and the connected
    components of these ties are the candidate groups. Passages that many texts
    quote are common entries, come last and tie only texts made mostly of them.
+   In a very large corpus even ordinary phrases recur and chain unrelated texts
+   into large groups. These are split again: among the texts that share an entry
+   only those with similar sketches stay tied.
 2. *Signature trees.* Inside a group, texts are leaves of a tree whose nodes
    hold the OR of their texts' token bitmaps and the range of their set sizes.
    Two trees are walked together; a pair of nodes is dropped when even the
@@ -25,7 +28,7 @@ covered entirely).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -117,9 +120,30 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("texts", "token", "first"))).alias("common")))
     least = F.array(*[F.lit(least_overlap(n, percent)) for n in range(1, SKETCH + 1)])
     places = F.size("common") - F.element_at(least, F.col("size").cast("int")) + 1
-    ties = (common.select("doc", F.explode(F.slice("common", F.lit(1), F.greatest(F.lit(0), places).cast("int"))).alias("e"))
-            .select(F.col("doc").alias("a"), F.col("e.first").alias("b")))
-    return components(ties.distinct())
+    ties = stored(common.select("doc", F.explode(F.slice("common", F.lit(1), F.greatest(F.lit(0), places).cast("int"))).alias("e"))
+                  .select("doc", "e.token", "e.first"), "ties")
+    groups = components(ties.select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct())
+    return split_large(groups, ties, sets, percent)
+
+
+def split_large(groups: DataFrame, ties: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``groups``, those of more than :data:`BLOCK` texts split into texts that similar sketches connect.
+
+    Texts are compared with those that share one of their tying entries, so the
+    work grows with the texts and not with the size of their group. Similar
+    texts share such an entry and :func:`least_overlap` of their sketches, so
+    they stay together.
+    """
+    large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > BLOCK).select("component")
+    if large.isEmpty():
+        return groups
+    inside = stored(groups.join(large, "component", "left_semi").select(F.col("node").alias("_doc")), "large-groups")
+    met = ties.join(inside, F.col("doc") == F.col("_doc"), "left_semi").select(F.col("token").alias("group"), F.col("doc").alias("_doc"))
+    sketch = sets.select(F.col("doc").alias("_doc"), F.col("sketch").alias("_data")).join(inside, "_doc", "left_semi")
+    common = least_overlap(SKETCH, percent)
+    links = links_in_groups(in_blocks(met), sketch, lambda data: [np.asarray(s).view(W.U64) for s in data],
+                            100 * common // (2 * SKETCH - common))
+    return groups.join(large, "component", "left_anti").select("node", "component").unionByName(components(links))
 
 
 class SignatureTree:
@@ -256,30 +280,43 @@ def possibly_in(rows: DataFrame, ids: DataFrame, col: str) -> DataFrame:
             .where(F.getbit("_bits", bit) == 1).drop("_word", "_bits"))
 
 
-def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` inside candidate groups, from the whole texts.
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members (group, _doc)`` of groups with two texts or more, each text with a block of its group.
 
-    Groups beyond :data:`BLOCK` texts are cut into blocks, and each pair of
-    blocks is a task of its own.
+    Groups beyond :data:`BLOCK` texts have several blocks.
     """
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts"))
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("texts"))
     blocks = F.ceil(F.col("texts") / BLOCK)
-    members = stored(groups.join(sizes, "component").where("texts > 1")
-                     .select(F.col("node").alias("_doc"), "component", blocks.alias("blocks"),
-                             F.pmod(F.xxhash64("node"), blocks).alias("block")), "candidates")
-    texts = docs.select(F.col(id_col).cast("long").alias("_doc"), F.col(text_col).cast("string").alias("_text"))
-    rows = (possibly_in(texts, members, "_doc").join(members, "_doc")
+    return stored(members.join(sizes, "group").where("texts > 1")
+                  .select("_doc", "group", blocks.alias("blocks"), F.pmod(F.xxhash64("_doc"), blocks).alias("block")), "candidates")
+
+
+def links_in_groups(members: DataFrame, data: DataFrame, read_sets: Callable[[pd.Series], Iterable[np.ndarray]],
+                    percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar texts of each group.
+
+    ``data`` holds ``(_doc, _data)``, from which ``read_sets`` makes the texts'
+    sets. Each pair of a group's blocks is a task of its own.
+    """
+    rows = (data.join(members, "_doc")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "_doc", "_text"))
+            .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "_doc", "_data"))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("_doc").sort_values(["block", "_doc"])
-        sets = list(shingle_sets(pa.array(group["_text"], pa.large_string()), width))
         second = int((group["block"] == group["low"]).sum()) % len(group)
-        return pd.DataFrame(join_texts(group["_doc"].to_numpy(), sets, second, percent), columns=["a", "b"])
+        return pd.DataFrame(join_texts(group["_doc"].to_numpy(), list(read_sets(group["_data"])), second, percent), columns=["a", "b"])
 
-    return rows.groupBy("component", "low", "high").applyInPandas(run, "a long, b long")
+    return rows.groupBy("group", "low", "high").applyInPandas(run, "a long, b long")
+
+
+def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` inside candidate groups, from the whole texts."""
+    members = in_blocks(groups.select(F.col("component").alias("group"), F.col("node").alias("_doc")))
+    texts = docs.select(F.col(id_col).cast("long").alias("_doc"), F.col(text_col).cast("string").alias("_data"))
+    return links_in_groups(members, possibly_in(texts, members, "_doc"),
+                           lambda data: shingle_sets(pa.array(data, pa.large_string()), width), percent)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from learnlog.llm import shingle_join
 from learnlog.llm.components import components
 from learnlog.llm.shingle_join import near_copies, possibly_in
 
@@ -58,6 +59,30 @@ def test_large_group_in_blocks(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_common_phrases_do_not_chain_texts_into_one_group(spark, monkeypatch):
+    # Texts made up of phrases that all recur elsewhere, and an altered copy of every tenth text.
+    rng = random.Random(8)
+    phrases = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(12)) for _ in range(900)]
+    texts = [rng.sample(phrases, 20) for _ in range(600)]
+    rows = [(i, " ".join(t), "x") for i, t in enumerate(texts)]
+    rows += [(1000 + i, " ".join(texts[i][:-1]), "x") for i in range(0, 600, 10)]
+    seen = []
+    compare = shingle_join.verified_links
+
+    def watched(docs, groups, *rest):
+        seen.append(groups.groupBy("component").count().agg({"count": "max"}).first()[0])
+        return compare(docs, groups, *rest)
+
+    monkeypatch.setattr(shingle_join, "verified_links", watched)
+    want = brute_force(rows)
+    for block, largest in [(4096, range(600, 661)), (100, range(2, 20))]:
+        monkeypatch.setattr(shingle_join, "BLOCK", block)
+        got = {r.doc: (r.n_shingles, r.component) for r in near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert got == want
+        assert seen.pop() in largest
+    assert sum(d != c for d, (_, c) in want.items()) == 60
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c d e f", "x")] * 3 + [(2, "A b c d e\nf", None)]
     got = near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
