@@ -96,3 +96,36 @@ def training_windows(events: DataFrame, vocab: DataFrame, steps: int = 20, width
     padding = F.array_repeat(F.lit(0), F.lit(steps) - F.size("_window"))
     windows = [F.concat(padding, F.col(f"_window.{c}")).alias(c) for c in channels]
     return d.select("row_id", "user_id", O.BLK, *windows, F.concat(padding, F.array_repeat(F.lit(1), F.size("_window"))).alias("mask"))
+
+
+def lecture_effect(log: DataFrame, questions: DataFrame, lectures: DataFrame, width: int = BLOCK_MS) -> DataFrame:
+    """Per lecture, how well its viewers answered questions with its tag before and after watching it.
+
+    A view is a learner's first time with the lecture. Views and answers
+    stand in one order per learner and tag; a running count up to the view
+    gives the answers before it, and the rest of the learner's total came after.
+    So an answer is never paired with each of the lectures it fits.
+    """
+    tagged = F.explode(F.array_distinct(F.split("tags", " "))).alias("tag")
+    topics = questions.select(F.col("question_id").alias("content_id"), tagged).join(
+        lectures.select(F.col("tag").cast("string").alias("tag")).distinct(), "tag", "left_semi")
+    place = ["row_id", "user_id", "timestamp"]
+    answers = log.where(F.col("content_type_id") == 0).select(*place, "content_id", "answered_correctly").join(topics, "content_id")
+    answers = answers.select(*place, "tag", (F.col("answered_correctly") == 1).cast("int").alias("right"), F.lit(None).cast("int").alias("lecture_id"))
+    first = log.where(F.col("content_type_id") == 1).groupBy("user_id", F.col("content_id").alias("lecture_id")).agg(
+        F.min(F.struct("timestamp", "row_id")).alias("at"))
+    views = first.join(lectures.select("lecture_id", F.col("tag").cast("string").alias("tag")), "lecture_id").select(
+        "at.row_id", "user_id", "at.timestamp", "tag", F.lit(None).cast("int").alias("right"), "lecture_id")
+    d = O.shared(prepare_content(answers.unionByName(views), width))
+    # A view has no answer, so it adds to neither sum.
+    sums = [("before_rows", F.col("right").isNotNull().cast("int")), ("before_right", F.coalesce("right", F.lit(0)))]
+    totals = d.groupBy("user_id", "tag").agg(F.count("right").alias("rows"), F.sum("right").alias("rights"))
+    seen = O.running(d, ["user_id", "tag"], [(name, "sum", value, False) for name, value in sums], order=CONTENT_ORDER)
+    seen = seen.where("lecture_id IS NOT NULL").join(totals, ["user_id", "tag"]).groupBy("lecture_id").agg(
+        F.count(F.lit(1)).alias("views"), F.sum("before_rows").alias("before_rows"), F.sum("before_right").alias("before_right"),
+        F.sum(F.col("rows") - F.col("before_rows")).alias("after_rows"),
+        F.sum(F.coalesce("rights", F.lit(0)) - F.col("before_right")).alias("after_right"))
+    names = ["views", "before_rows", "before_right", "after_rows", "after_right"]
+    found = lectures.select("lecture_id", "tag").join(seen, "lecture_id", "left").select(
+        "lecture_id", "tag", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in names])
+    return found.withColumn("gain", F.try_divide("after_right", "after_rows") - F.try_divide("before_right", "before_rows"))

@@ -161,3 +161,44 @@ def trend(groups: DataFrame, kind: str, x: str = "rows", y: str = "accuracy") ->
     return s.select(F.lit(kind).alias("kind"), F.col("groups").cast("long"),
                     F.when(ok_x & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy"))).alias("r"),
                     F.when(ok_x, F.col("_slope")).alias("slope"), F.when(ok_x, F.col("_icpt")).alias("intercept"))
+
+
+def totals_per_measure(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``measure, train_n, score_n``: values per log, with a row for measures without any."""
+    named = counts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in measures])).alias("measure"))
+    found = counts.groupBy("measure").agg(F.sum("train").alias("train_n"), F.sum("score").alias("score_n"))
+    return named.join(found, "measure", "left").select("measure", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("train_n", "score_n")])
+
+
+def largest_gap(counts: DataFrame, measures: Sequence[str], bucket: Column) -> DataFrame:
+    """How far two logs' distributions of numbers lie apart, per measure.
+
+    ``counts`` has ``measure, value, train, score``: how often each log has the
+    value. The distance is the largest difference, over all x, between the
+    logs' shares of values up to x. ``bucket`` must not decrease with the value.
+    """
+    totals = totals_per_measure(counts, measures)
+    # Whole numbers, so that equal distributions are exactly 0 apart.
+    lead = F.col("train") * F.col("score_n").cast("decimal(18,0)") - F.col("score") * F.col("train_n").cast("decimal(18,0)")
+    steps = O.global_running_sum(counts.join(F.broadcast(totals), "measure").withColumn("_lead", lead), ["value"], bucket, "_lead", "_gap", ["measure"])
+    gaps = steps.groupBy("measure").agg(F.max(F.abs("_gap")).cast("double").alias("_gap"))
+    both = F.col("train_n").cast("double") * F.col("score_n")
+    return totals.join(gaps, "measure", "left").select("measure", "train_n", "score_n", F.try_divide("_gap", both).alias("distance"),
+                                                       F.lit(None).cast("double").alias("unseen"))
+
+
+def moved_share(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How far two logs' distributions of categories lie apart, per measure.
+
+    The distance is the share of values that would have to change for the logs
+    to agree; ``unseen`` is the share of the second log's values that the
+    first lacks.
+    """
+    totals = totals_per_measure(counts, measures)
+    lead = F.col("train") * F.col("score_n").cast("decimal(18,0)") - F.col("score") * F.col("train_n").cast("decimal(18,0)")
+    moved = counts.join(F.broadcast(totals), "measure").groupBy("measure").agg(
+        F.sum(F.abs(lead)).cast("double").alias("_moved"), F.sum(F.when(F.col("train") == 0, F.col("score")).otherwise(0)).alias("_new"))
+    both = F.col("train_n").cast("double") * F.col("score_n")
+    return totals.join(moved, "measure", "left").select(
+        "measure", "train_n", "score_n", F.try_divide("_moved", 2 * both).alias("distance"),
+        F.when(both > 0, F.try_divide("_new", "score_n")).alias("unseen"))

@@ -18,6 +18,7 @@ from learnlog.operators import content as C
 from learnlog.operators import encode as E
 from learnlog.operators import frames as X
 from learnlog.operators import history as H
+from learnlog.operators import known_before as K
 from learnlog.operators import ordered as O
 from learnlog.operators import ordering as R
 from learnlog.operators import sequences as Q
@@ -291,3 +292,18 @@ def pretrain_samples(log: DataFrame, questions: DataFrame, steps: int = 20, out_
     windows = C.training_windows(events, vocab, steps, width)
     split = V.split_users(log.where(F.col("content_type_id") == 0).select("user_id"), 0.7)
     return O.per_learner(windows, split).select("row_id", "user_id", "split", *C.EVENT_CODES, "answer", "mask")
+
+
+def point_in_time_features_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every answer with what was known of its learner, item, test and tag before it.
+
+    Unlike statistics fitted on the whole log, these hold no later answer and
+    not the row's own, so a model trained on them sees no label. The
+    statistics are stored by kind and moment, so each is computed once.
+    """
+    columns = ["source", "row_id", "user_id", "item_id", "test_id", "tag", "answer", "ts"]
+    log = both_logs(spark, folder).select(*columns).distinct()
+    path = sinks.write_features(K.statistics_before(log), run_dir(spark, "statistics_before", out_dir), partition_by=["kind"])
+    found = K.with_statistics(log, sinks.load_fitted(spark, path))
+    names = [f"{kind}_{field}" for kind in ("user", "item", "test", "tag") for field in ("count", "mean")]
+    return found.select("source", "row_id", "user_id", F.when(F.col("answer") != -1, F.col("answer")).alias("answer"), *names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlog.functions.scalars import rate_bucket
+from learnlog.functions.scalars import category, rate_bucket
 from learnlog.operators import history as H
 from learnlog.operators import ordered as O
 from learnlog.operators import ordering as R
@@ -206,3 +206,31 @@ def head_rows_table(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     both = head.withColumn("part", F.lit("head")).unionByName(tail.withColumn("part", F.lit("tail")))
     position = F.row_number().over(Window.partitionBy("part").orderBy(*order))
     return both.select("part", position.alias("position"), "row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag")
+
+
+def log_shift_table(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the scoring log lies from the training log, to judge whether a model fitted on one suits the other.
+
+    Numbers: rows and accuracy per learner, seconds since the previous row.
+    Categories: item, test, tag and test category of each row. All are
+    counted per value first, so later steps handle distinct values only.
+    """
+    numbers, categories = [], []
+    for side, name in (("train", "answer_log"), ("score", "scoring_log")):
+        log = _once(spark, folder, *KEYS, "answer", "ts", name=name)
+        learners = log.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("rows"), F.avg(F.when(F.col("answer").isin(0, 1), F.col("answer"))).alias("accuracy"))
+        elapsed = T.time_since_previous(H.prepare(log.select("row_id", "user_id", "ts")))
+        values = learners.unpivot([], ["rows", "accuracy"], "measure", "value").unionByName(
+            elapsed.select(F.lit("elapsed").alias("measure"), F.col("elapsed").cast("double").alias("value")))
+        numbers.append(values.withColumn("side", F.lit(side)))
+        keys = log.select(F.col("item_id").alias("item"), F.col("test_id").alias("test"), F.col("tag").cast("string").alias("tag"), category().alias("category"))
+        categories.append(keys.unpivot([], keys.columns, "measure", "value").withColumn("side", F.lit(side)))
+
+    def counted(parts):
+        return O.shared(parts[0].unionByName(parts[1]).where("value IS NOT NULL").groupBy("measure", "value").agg(
+            *[F.count_if(F.col("side") == side).alias(side) for side in ("train", "score")]))
+
+    # At most 3,600 distinct gaps or 1,000 row counts share a bucket.
+    bucket = F.floor(F.when(F.col("measure") == "accuracy", F.col("value") * 1000).when(F.col("measure") == "rows", F.col("value") / 1000).otherwise(F.col("value") / 3600))
+    return P.largest_gap(counted(numbers), ["rows", "accuracy", "elapsed"], bucket).unionByName(
+        P.moved_share(counted(categories), ["item", "test", "tag", "category"]))
