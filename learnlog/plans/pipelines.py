@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.functions.scalars import cut, log_scale, parse_ids, slow_flag, time_bucket
+from learnlog.operators import ability as A
 from learnlog.operators import content as C
 from learnlog.operators import encode as E
 from learnlog.operators import frames as X
@@ -307,3 +308,9 @@ def point_in_time_features_table(spark: SparkSession, folder: str, out_dir: str
     found = K.with_statistics(log, sinks.load_fitted(spark, path))
     names = [f"{kind}_{field}" for kind in ("user", "item", "test", "tag") for field in ("count", "mean")]
     return found.select("source", "row_id", "user_id", F.when(F.col("answer") != -1, F.col("answer")).alias("answer"), *names)
+
+
+def learner_ability_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ability of every learner and difficulty of every item in both logs, estimated together."""
+    log = both_logs(spark, folder).select("source", "row_id", "user_id", "item_id", "answer").distinct()
+    return A.learner_ability(log, out_dir)
