@@ -303,7 +303,7 @@ def point_in_time_features_table(spark: SparkSession, folder: str, out_dir: str
     statistics are stored by kind and moment, so each is computed once.
     """
     columns = ["source", "row_id", "user_id", "item_id", "test_id", "tag", "answer", "ts"]
-    log = both_logs(spark, folder).select(*columns).distinct()
+    log = O.shared(both_logs(spark, folder).select(*columns).distinct())
     path = sinks.write_features(K.statistics_before(log), run_dir(spark, "statistics_before", out_dir), partition_by=["kind"])
     found = K.with_statistics(log, sinks.load_fitted(spark, path))
     names = [f"{kind}_{field}" for kind in ("user", "item", "test", "tag") for field in ("count", "mean")]
