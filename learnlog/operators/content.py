@@ -16,8 +16,6 @@ from learnlog.operators import encode as E
 from learnlog.operators import ordered as O
 
 CONTENT_ORDER = ("timestamp", "row_id")
-# Block width for content-log windows: six hours of a learner's clock, in ms.
-BLOCK_MS = 6 * 3600 * 1000
 
 
 def build_catalog(questions: DataFrame, lectures: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ def build_catalog(questions: DataFrame, lectures: DataFrame) -> DataFrame:
         "tags", F.col("bundle_id").cast("int"), F.col("correct_answer").cast("int"), F.col("type_of").cast("string"))
 
 
-def prepare_content(log: DataFrame, width: int = BLOCK_MS) -> DataFrame:
+def prepare_content(log: DataFrame, width: int | None = None) -> DataFrame:
     """Each row_id once, placed by learner and block of the learner's clock."""
     return O.blocked(log.withColumn("_clock", F.col("timestamp")), "_clock", width).drop("_clock")
 
@@ -80,7 +78,7 @@ def question_events(log: DataFrame, questions: DataFrame) -> DataFrame:
     return rows.join(tags, "content_id", "left")
 
 
-def training_windows(events: DataFrame, vocab: DataFrame, steps: int = 20, width: int = BLOCK_MS) -> DataFrame:
+def training_windows(events: DataFrame, vocab: DataFrame, steps: int = 20, width: int | None = None) -> DataFrame:
     """One window per answered question: the question and up to ``steps - 1`` that the learner answered before.
 
     Each channel is an array of ``steps`` values, oldest first and padded with 0
@@ -98,7 +96,7 @@ def training_windows(events: DataFrame, vocab: DataFrame, steps: int = 20, width
     return d.select("row_id", "user_id", O.BLK, *windows, F.concat(padding, F.array_repeat(F.lit(1), F.size("_window"))).alias("mask"))
 
 
-def lecture_effect(log: DataFrame, questions: DataFrame, lectures: DataFrame, width: int = BLOCK_MS) -> DataFrame:
+def lecture_effect(log: DataFrame, questions: DataFrame, lectures: DataFrame, width: int | None = None) -> DataFrame:
     """Per lecture, how well its viewers answered questions with its tag before and after watching it.
 
     A view is a learner's first time with the lecture. Views and answers

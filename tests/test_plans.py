@@ -33,7 +33,7 @@ def test_history_has_no_python_udf(spark):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Settings of a log whose per-block tables are too large to broadcast."""
+    """Settings of a log whose per-learner tables are too large to broadcast."""
     wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
               "spark.sql.requireAllClusterKeysForCoPartition": DEFAULT_CONF["spark.sql.requireAllClusterKeysForCoPartition"]}
     before = {k: spark.conf.get(k, None) for k in wanted}
@@ -44,14 +44,16 @@ def no_broadcasts(spark):
         spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
 
 
+@pytest.mark.parametrize("rows_per_block", [None, 3])
 @pytest.mark.parametrize("step", [H.user_history, H.user_test_history, lambda d: O.trailing(d, ["user_id"], ["answer"], 5, "w"),
-                                  lambda d: O.per_learner(d, d.groupBy("user_id").count())])
-def test_log_stays_in_its_blocks(spark, no_broadcasts, step):
-    plan = _plan(step(H.prepare(answer_log(spark, os.path.join(data_root(), "sf0.001")))))
-    # The log is the left side of the join with its per-block table, either persisted or checkpointed.
-    left = plan[plan.index("SortMergeJoin"):]
-    left = left[:min(left.index(scan) for scan in ("InMemoryTableScan", "ExistingRDD") if scan in left)]
-    assert "Exchange" not in left
+                                  lambda d: O.per_learner(d, d.sparkSession.range(9).withColumnRenamed("id", "user_id"))])
+def test_log_stays_in_its_blocks(spark, no_broadcasts, step, rows_per_block):
+    plan = _plan(step(H.prepare(answer_log(spark, os.path.join(data_root(), "sf0.001")), rows_per_block=rows_per_block)))
+    # The log is the left side of a join with a table per learner.
+    left = plan[plan.find("SortMergeJoin") + 1:]
+    left = left[:left.index("FileScan")]
+    # It is shuffled once, when it is placed, and never stored.
+    assert left.count("Exchange hashpartitioning") == 1 and "InMemoryTableScan" not in plan
 
 
 def test_summaries_read_only_their_columns(spark):
