@@ -142,23 +142,18 @@ def timing_features(log: DataFrame, train: DataFrame) -> DataFrame:
     answer's solve time within its pass, and the mean pass duration of the
     (test, pass) and mean solve times of the learner and the item, fitted
     on ``train``."""
-    sizes = H.sizes_for(log, train)
-    d = H.attempts(H.prepare(log), sizes)
-    d = T.time_since_attempt_start(d)
-    d = T.solve_time_by_attempt(d)
-    passes = T.pass_table(d)
-    gaps = T.gap_between_attempts(passes).select("user_id", "test_id", "attempt", "duration",
-                                                 F.col("gap").alias("pass_gap"))
-    d = d.join(gaps, ["user_id", "test_id", "attempt"], "left")
-    train_timed = T.solve_time_by_attempt(H.attempts(H.prepare(train), sizes))
-    mean_pass = T.mean_attempt_duration(T.pass_table(train_timed)).select(
-        "test_id", "attempt", F.col("mean_duration").alias("mean_pass_duration"))
-    solve = T.mean_solve_time(train_timed)
-    by_user = solve.where(F.col("kind") == "user").select(F.col("key").cast("long").alias("user_id"),
-                                                          F.col("mean_time").alias("user_mean_time"))
-    by_item = solve.where(F.col("kind") == "item").select(F.col("key").alias("item_id"),
-                                                          F.col("mean_time").alias("item_mean_time"))
-    d = O.per_learner(d, by_user).join(mean_pass, ["test_id", "attempt"], "left").join(by_item, "item_id", "left")
+    columns = ["row_id", "user_id", "ts", "item_id", "test_id"]
+    sizes = O.kept(H.sizes_for(log, train))
+    passes = H.attempts(H.prepare(log.select(*columns)), sizes)
+    d = T.solve_time_by_attempt(T.time_since_attempt_start(passes))
+    gaps = T.gap_between_attempts(T.pass_table(passes)).select("user_id", "test_id", "attempt", "duration", F.col("gap").alias("pass_gap"))
+    train_passes = passes if log is train else H.attempts(H.prepare(train.select(*columns)), sizes)
+    mean_pass = O.kept(T.mean_attempt_duration(T.pass_table(train_passes)).select("test_id", "attempt", F.col("mean_duration").alias("mean_pass_duration")))
+    solve = T.mean_solve_time(T.solve_time_by_attempt(train_passes))
+    by_user = solve.where(F.col("kind") == "user").select(F.col("key").cast("long").alias("user_id"), F.col("mean_time").alias("user_mean_time"))
+    by_item = O.kept(solve.where(F.col("kind") == "item").select(F.col("key").alias("item_id"), F.col("mean_time").alias("item_mean_time")))
+    d = O.per_learner(d, by_user).join(F.broadcast(by_item), "item_id", "left").drop("item_id", "ts", "sec", O.BLK)
+    d = d.join(gaps, ["user_id", "test_id", "attempt"], "left").join(mean_pass, ["test_id", "attempt"], "left")
     return d.select("row_id", "user_id", "test_id", "n", "attempt", "pos", "since_start", "pass_gap", "duration",
                     F.col("time").alias("solve_time"), "mean_pass_duration", "user_mean_time", "item_mean_time")
 
