@@ -12,25 +12,27 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.scalars import parse_ids, rate_bucket, time_bucket
 from learnlog.operators import history as H
+from learnlog.operators import ordered as O
 from learnlog.operators import timing as T
 from learnlog.sources.tables import answer_log
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return H.prepare(answer_log(spark, folder))
+def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The log in order, with only ``columns`` beside row, learner and time."""
+    return H.prepare(answer_log(spark, folder).select("row_id", "user_id", "ts", *columns))
 
 
-def _passes(spark: SparkSession, folder: str) -> DataFrame:
-    return H.attempts(_log(spark, folder))
+def _passes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return H.attempts(_log(spark, folder, "test_id", *columns), H.test_sizes(answer_log(spark, folder)))
 
 
 def user_history_table(spark: SparkSession, folder: str) -> DataFrame:
-    d = H.user_history(_log(spark, folder))
+    d = H.user_history(_log(spark, folder, "answer"))
     return d.select("row_id", "user_id", "prior_count", "prior_right", "prior_acc")
 
 
 def user_test_history_table(spark: SparkSession, folder: str) -> DataFrame:
-    d = H.user_test_history(_log(spark, folder))
+    d = H.user_test_history(_log(spark, folder, "test_id", "answer"))
     return d.select("row_id", "k", "k_right", "k_acc")
 
 
@@ -39,36 +41,36 @@ def attempts_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attempt_history_table(spark: SparkSession, folder: str) -> DataFrame:
-    return H.attempt_history(_passes(spark, folder)).select("row_id", "attempt_right", "attempt_acc")
+    return H.attempt_history(_passes(spark, folder, "answer")).select("row_id", "attempt_right", "attempt_acc")
 
 
 def attempt_tally_table(spark: SparkSession, folder: str) -> DataFrame:
-    return H.attempt_tally(_passes(spark, folder)).select("row_id", "right", "wrong", "rate")
+    return H.attempt_tally(_passes(spark, folder, "answer")).select("row_id", "right", "wrong", "rate")
 
 
 def streaks_table(spark: SparkSession, folder: str) -> DataFrame:
-    return H.streaks(_passes(spark, folder)).select("row_id", "right_run", "wrong_run")
+    return H.streaks(_passes(spark, folder, "answer")).select("row_id", "right_run", "wrong_run")
 
 
 def run_accuracy_table(spark: SparkSession, folder: str) -> DataFrame:
-    return H.run_accuracy(_log(spark, folder)).select("row_id", "run_acc")
+    return H.run_accuracy(_log(spark, folder, "test_id", "answer")).select("row_id", "run_acc")
 
 
 def weighted_score_table(spark: SparkSession, folder: str) -> DataFrame:
-    log = answer_log(spark, folder).distinct()
-    return H.weighted_score(H.prepare(log), H.item_means(log)).select("row_id", "score")
+    d = _log(spark, folder, "item_id", "answer")
+    return H.weighted_score(d, H.item_means(d)).select("row_id", "score")
 
 
 def learning_curve_table(spark: SparkSession, folder: str) -> DataFrame:
-    return H.learning_curve(_log(spark, folder)).select("row_id", "user_id", "rows_so_far", "acc_so_far")
+    return H.learning_curve(_log(spark, folder, "answer")).select("row_id", "user_id", "rows_so_far", "acc_so_far")
 
 
 def rolling_accuracy_table(spark: SparkSession, folder: str) -> DataFrame:
-    return H.rolling_accuracy(_log(spark, folder)).select("row_id", "acc_70", "acc_100", "acc_120")
+    return H.rolling_accuracy(_log(spark, folder, "answer")).select("row_id", "acc_70", "acc_100", "acc_120")
 
 
 def lag_features_table(spark: SparkSession, folder: str) -> DataFrame:
-    d = H.lag_features(_log(spark, folder))
+    d = H.lag_features(_log(spark, folder, "answer"))
     return d.select("row_id", *[f"answer_shift{k}" for k in (1, 2, 3, 4)])
 
 
@@ -115,7 +117,7 @@ def mean_attempt_duration_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_solve_time_table(spark: SparkSession, folder: str) -> DataFrame:
-    return T.mean_solve_time(T.solve_time_by_attempt(_passes(spark, folder)))
+    return T.mean_solve_time(T.solve_time_by_attempt(_passes(spark, folder, "item_id")))
 
 
 def gap_between_attempts_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +126,7 @@ def gap_between_attempts_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_level_table(spark: SparkSession, folder: str) -> DataFrame:
-    return T.item_level(T.solve_time_by_user(_log(spark, folder)))
+    return T.item_level(T.solve_time_by_user(_log(spark, folder, "item_id", "answer")))
 
 
 def time_buckets_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +137,8 @@ def time_buckets_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_buckets_table(spark: SparkSession, folder: str) -> DataFrame:
-    log = answer_log(spark, folder).distinct()
-    d = H.user_history(H.prepare(log)).join(H.item_means(log), "item_id", "left")
+    log = _log(spark, folder, "item_id", "answer")
+    d = H.user_history(log).join(F.broadcast(O.kept(H.item_means(log))), "item_id", "left")
     return d.select("row_id", rate_bucket("item_mean").alias("item_bucket"),
                     rate_bucket("prior_acc").alias("acc_bucket"))
 
