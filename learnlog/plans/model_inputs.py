@@ -52,7 +52,7 @@ def offset_encode_table(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def _elapsed(spark, folder, name):
-    return T.time_since_previous(H.prepare(read_table(spark, folder, name)))
+    return T.time_since_previous(H.prepare(read_table(spark, folder, name).select("row_id", "user_id", "ts")))
 
 
 def min_max_scale_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +179,6 @@ def drop_incomplete_table(spark: SparkSession, folder: str) -> DataFrame:
     number = F.substring("item_id", -3, 3)
     log = answer_log(spark, folder).withColumn("problem_number", F.when(number.rlike(r"\A[0-9]{3}\z"), F.expr("try_cast(right(item_id, 3) AS INT)") - 1))
     values = ["answer", "tag", "problem_number"]
-    d = H.lag_features(H.prepare(log), values)
+    d = H.lag_features(H.prepare(log.select("row_id", "user_id", "ts", *values)), values)
     shifted = [f"{c}_shift{k}" for k in (1, 2, 3, 4) for c in values]
     return X.drop_incomplete(d.select("row_id", "user_id", *values, *shifted), [*values, *shifted])
