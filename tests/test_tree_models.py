@@ -4,6 +4,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from learnlog.plans import models as MO
@@ -45,6 +47,22 @@ def test_rounds_end_after_the_best_one(spark):
     assert MO.fit_trees(train, valid.limit(0), ["useful"], rounds=5).stages[-1].getNumTrees == 5
 
 
+def test_trees_are_fitted_on_groups_of_equal_rows(spark):
+    n = 3000
+    rows = spark.range(n).select(F.when(F.col("id") == 7, 9).otherwise(F.col("id") % 5).cast("double").alias("_f_a"), (F.col("id") % 3).cast("double").alias("_f_b"),
+                                 ((F.col("id") * F.col("id") % 7 + F.col("id") % 5) > 4).cast("double").alias("label"))
+    binning, trees = MO.gbt_pipeline(["a", "b"], maxIter=5).getStages()
+    bins = binning.fit(rows)
+    groups = trees.groups(bins.transform(rows))
+    # Every value has its bin, also the one that a single row has.
+    assert groups.count() == rows.distinct().count() and groups.agg(F.sum("_rows")).first()[0] == n
+    single = VectorAssembler(inputCols=["_f_a", "_f_b"], outputCol="features").transform(rows)
+    plain = GBTClassifier(maxIter=5, **MO.GBT_SETTINGS).fit(single).transform(single)
+    grouped = trees.fit_groups(groups).transform(bins.transform(rows))
+    a, b = ([r[2] for r in sorted(MO.probability(d).select("_f_a", "_f_b", "prediction_p").distinct().collect())] for d in (plain, grouped))
+    assert a == pytest.approx(b) and len(set(a)) > 5
+
+
 def test_held_out_answers_have_no_part_in_features(spark):
     log = answer_log(spark, os.path.join(data_root(), "sf0.001"))
     rows = MO.with_history(log).withColumn("fold", F.pmod("user_id", F.lit(3)))
