@@ -93,7 +93,7 @@ def solve_time_by_user_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def solve_time_by_test_table(spark: SparkSession, folder: str) -> DataFrame:
-    return T.solve_time_by_test(_log(spark, folder)).select("row_id", "time")
+    return T.solve_time_by_test(_log(spark, folder, "test_id")).select("row_id", "time")
 
 
 def solve_time_by_attempt_table(spark: SparkSession, folder: str) -> DataFrame:
