@@ -76,3 +76,16 @@ def test_csv_export_keeps_file_order(spark, scratch):
                 u, i, _, _, t, _ = line.rstrip("\n").split(",")
                 want.append((int(u), i, datetime.strptime(t, "%Y-%m-%d %H:%M:%S")))
     assert got == want
+
+
+def test_csv_rows_are_numbered_where_they_are_read(spark, scratch):
+    path = os.path.join(scratch, "csv")
+    # Answers made up for the test.
+    rows = spark.range(0, 9, 1, 3).selectExpr("id userID", "'x' assessmentItemID", "'t' testId", "1 answerCode", "'2020-01-01 00:00:00' Timestamp", "id KnowledgeTag")
+    rows.write.option("header", True).csv(path)
+    log = read_interactions(spark, path, fmt="csv")
+    assert sorted((r.row_id, r.user_id) for r in log.collect()) == [(i, i) for i in range(9)]
+    plan = log.select("*")._jdf.queryExecution().executedPlan().toString()
+    # Only the small table of splits, which is broadcast, is shuffled.
+    rows = plan[:plan.index("BroadcastExchange")]
+    assert "FileScan csv [userID" in rows and "Exchange" not in rows
