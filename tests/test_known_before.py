@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from learnlog.operators.content import lecture_effect
 from learnlog.operators.known_before import statistics_before, with_statistics
 from learnlog.plans.summaries import log_shift_table
+from learnlog.session import rows_in_place
 from learnlog.sources import schemas
 
 START = datetime(2020, 1, 1)
@@ -38,6 +39,19 @@ def test_only_earlier_answers_count(spark, width):
     }
 
 
+def test_lookups_shuffle_a_log_placed_by_time_once(spark):
+    log = answers(spark, [(0, 1, "x", 1, 0, 7), (1, 1, "x", 0, 10, None)]).withColumn("source", F.lit("train"))
+    found = with_statistics(log.repartition("ts"), statistics_before(log).hint("merge"))
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    with rows_in_place(spark):
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get(setting) == before
+    # Every join takes the log, or the join before it, as it lies.
+    left = plan[plan.index("SortMergeJoin"):plan.index("REPARTITION_BY_COL")]
+    assert left.count("SortMergeJoin") == 4 and left.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("width", [1, 6 * 3600 * 1000])
 def test_answers_before_and_after_a_lecture(spark, width):
     def event(row_id, user, time, content, kind, right):
