@@ -35,7 +35,7 @@ def build_catalog(questions: DataFrame, lectures: DataFrame) -> DataFrame:
 
 def prepare_content(log: DataFrame, width: int | None = None) -> DataFrame:
     """Each row_id once, placed by learner and block of the learner's clock."""
-    return O.blocked(log.withColumn("_clock", F.col("timestamp")), "_clock", width).drop("_clock")
+    return O.blocked(log.withColumn("_clock", F.col("timestamp")), "_clock", width, order=CONTENT_ORDER).drop("_clock")
 
 
 def lag_time(d: DataFrame) -> DataFrame:

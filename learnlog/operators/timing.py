@@ -79,7 +79,7 @@ def _sitting_gaps(d: DataFrame) -> DataFrame:
     if made:
         d = O.neighbors(d, USER, ["sec"], leads=(1,))
     d = d.withColumn("_g", F.when(F.col("open") > 0, F.col("sec_lead1") - F.col("sec")))
-    d = O.whole(d, ["user_id", "sitting"], [("_gs", "sum", F.col("_g")), ("_gc", "count", F.col("_g"))])
+    d = O.whole(d, ["user_id", "sitting"], [("_gs", "sum", F.col("_g")), ("_gc", "count", F.col("_g"))], O.ORDER)
     d = d.withColumn("_gmean", F.try_divide(F.col("_gs").cast("double"), F.col("_gc"))).drop("_gs", "_gc")
     return d.drop("sec_lead1") if made else d
 

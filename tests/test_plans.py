@@ -56,6 +56,20 @@ def test_log_stays_in_its_blocks(spark, no_broadcasts, step, rows_per_block):
     assert left.count("Exchange hashpartitioning") == 1 and "InMemoryTableScan" not in plan
 
 
+def test_steps_over_cut_learners_do_not_read_the_log(spark):
+    log = answer_log(spark, os.path.join(data_root(), "sf0.001"))
+    d = H.attempts(H.prepare(log, rows_per_block=3))
+    assert "answer_log.parquet" in _plan(d) and "answer_log.parquet" not in _plan(O.cut_rows(H.sittings(d)))
+
+
+def test_copies_go_and_rows_that_differ_stay(spark):
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, 5, "a"), (None, 5, None), (None, 5, None), (None, 5, "a"), (2, 4, "a")]
+    log = spark.createDataFrame([(r, 1, t, x) for r, t, x in rows], "row_id long, user_id long, sec long, test_id string").withColumn("ts", F.timestamp_seconds("sec"))
+    for most in (None, 1, 100):
+        kept = O.blocked(log, rows_per_block=most).select("row_id", "sec", "test_id").collect()
+        assert len(kept) == 5 and set(map(tuple, kept)) == set(rows)
+
+
 def test_summaries_read_only_their_columns(spark):
     folder = os.path.join(data_root(), "sf0.001")
     assert "ReadSchema: struct<row_id:bigint,user_id:bigint,answer:int>" in _plan(job("accuracy_by_volume")(spark, folder))
